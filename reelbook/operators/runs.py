@@ -57,17 +57,19 @@ def best_free_run(spins: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS)
     return sessions.groupBy("id").agg(F.max("total_win").alias("best"))
 
 
-def best_paid_segment(spins: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
+def best_paid_segment(spins: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS,
+                      order: tuple[str, ...] = SPIN_ORDER) -> DataFrame:
     """Best segment value per player, as the stored procedure pays.
 
     Spins with a null bet are left out. Segment ``k`` holds the k-th paid spin
     (bet other than 0) and the free spins after it; segment 0 holds the free spins
     before the first paid spin. A segment's value is the sum of its free wins
     (null wins as 0), so a paid spin with no free spins after it is worth 0.
+    ``order`` starts with ``event_time``; the rest breaks ties uniquely.
     """
     known = _slice(spins.filter(F.col("play_bet").isNotNull()), slice_seconds)
     segmented = running_aggregate(
-        known, ["id"], SPIN_ORDER, "__slice",
+        known, ["id"], order, "__slice",
         {"segment": ("sum", (F.col("play_bet") != 0).cast("long"))})
     free_win = F.when(F.col("play_bet") == 0, F.coalesce(F.col("play_win"), F.lit(0)))
     values = (segmented.groupBy("id", "segment")

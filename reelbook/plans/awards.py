@@ -46,9 +46,10 @@ def file_order_awards(spins: DataFrame, block_rows: int = runs.DEFAULT_FILE_BLOC
     return _awards_exact_dollars(runs.best_free_run_file_order(spins, block_rows))
 
 
-def procedure_awards(spins: DataFrame, slice_seconds: int = runs.DEFAULT_SLICE_SECONDS) -> DataFrame:
+def procedure_awards(spins: DataFrame, slice_seconds: int = runs.DEFAULT_SLICE_SECONDS,
+                     order: tuple[str, ...] = runs.SPIN_ORDER) -> DataFrame:
     """Best paid segment, tripled, with dollars rounded half up to cents."""
-    best = runs.best_paid_segment(spins, slice_seconds)
+    best = runs.best_paid_segment(spins, slice_seconds, order)
     chips = _chips(F.col("best"))
     dollars = F.round(chips / F.lit(CHIPS_PER_DOLLAR), 2).cast("decimal(38,2)")
     return best.select(F.col("id").alias("PlayerId"), chips.alias("ChipsAwarded"),
