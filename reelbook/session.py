@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job in this library assumes: zoneless times are formatted as
 # given, adaptive execution re-plans shuffles and splits skewed joins at run time.
@@ -14,6 +14,7 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
@@ -50,3 +51,17 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder below the shared folder for one run of job ``name``."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Write ``df`` once as Parquet below the shared folder and read it back.
+
+    Used where a result feeds many later stages (so it is not recomputed) and
+    where a long iterative plan would otherwise keep growing. The files live on
+    shared storage, so a lost executor does not lose them, and the re-read scan
+    carries exact sizes for adaptive planning.
+    """
+    spark = df.sparkSession
+    path = run_dir(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
