@@ -1,0 +1,200 @@
+"""Per-book streaming state: a reorder buffer and, optionally, the book itself.
+
+Used with ``groupBy("book").applyInPandasWithState``: each micro-batch hands a
+book's newly arrived events to :func:`step`, which
+
+1. drops repeats and numbers already released,
+2. holds early events until every number from the start has arrived,
+3. releases the consecutive run and (for L1) applies it to the book, emitting a
+   quote whenever the two-sided quote changes.
+
+The state keeps only what the next batch needs: the next number, the held
+events, the resting orders and non-empty levels, and the last emitted quote,
+so it is bounded by the book's depth and the reorder window, not its history.
+A book is one key, so its events are applied by one task per micro-batch; the
+micro-batch size bounds that task.
+"""
+
+from __future__ import annotations
+
+import heapq
+
+import pandas as pd
+from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
+                               StructField, StructType, TimestampType)
+
+EVENT_SCHEMA = StructType([
+    StructField("book", StringType()), StructField("seq_num", LongType()),
+    StructField("op", StringType()), StructField("order_id", StringType()),
+    StructField("side", StringType()), StructField("time", TimestampType()),
+    StructField("price", DoubleType()), StructField("qty", LongType())])
+
+QUOTE_SCHEMA = StructType([
+    StructField("book", StringType()), StructField("time", TimestampType()),
+    StructField("bid_price", DoubleType()), StructField("ask_price", DoubleType()),
+    StructField("bid_size", LongType()), StructField("ask_size", LongType()),
+    StructField("seq_num", LongType())])
+
+_HELD = ("seq_num", "op", "order_id", "side", "time_us", "price", "qty")
+_HELD_TYPES = (LongType(), StringType(), StringType(), StringType(), LongType(), DoubleType(),
+               LongType())
+
+STATE_SCHEMA = StructType(
+    [StructField("started", BooleanType()), StructField("next_seq", LongType())]
+    + [StructField(f"held_{n}", ArrayType(t)) for n, t in zip(_HELD, _HELD_TYPES)]
+    + [StructField("order_side", ArrayType(StringType())),
+       StructField("order_id", ArrayType(StringType())),
+       StructField("order_price", ArrayType(DoubleType())),
+       StructField("order_qty", ArrayType(LongType())),
+       StructField("level_side", ArrayType(StringType())),
+       StructField("level_price", ArrayType(DoubleType())),
+       StructField("level_depth", ArrayType(LongType())),
+       StructField("quote", ArrayType(DoubleType()))])
+
+DEFAULT_HELD_CAP = 1_000_000
+
+
+class UnknownOrder(RuntimeError):
+    pass
+
+
+class HeldEventsOverflow(RuntimeError):
+    pass
+
+
+class Book:
+    """Resting orders, level depths and lazily cleaned best-price heaps."""
+
+    def __init__(self):
+        self.orders: dict[tuple[str, str], tuple[float, int]] = {}
+        self.depth = {"BUY": {}, "SELL": {}}
+        self.heaps = {"BUY": [], "SELL": []}
+
+    def _change(self, side: str, price: float, delta: int) -> None:
+        if delta == 0:
+            return
+        levels = self.depth[side]
+        before = levels.get(price, 0)
+        after = before + delta
+        if after == 0:
+            levels.pop(price, None)
+        else:
+            levels[price] = after
+            if before == 0:
+                heapq.heappush(self.heaps[side], -price if side == "BUY" else price)
+
+    def apply(self, op: str, order_id: str, side: str, price: float, qty: int,
+              skip_unknown: bool) -> None:
+        key = (side, order_id)
+        known = self.orders.get(key)
+        if op in ("ADD", "UPDATE"):
+            if known is not None:
+                self._change(side, known[0], -known[1])
+            self.orders[key] = (price, qty)
+            self._change(side, price, qty)
+        elif known is None:
+            if not skip_unknown:
+                raise UnknownOrder(f"{op} of unknown order {side} {order_id}")
+        elif op == "DELETE":
+            del self.orders[key]
+            self._change(side, known[0], -known[1])
+        else:
+            self.orders[key] = (price, known[1] - qty)
+            self._change(side, price, -qty)
+
+    def best(self, side: str):
+        heap, levels = self.heaps[side], self.depth[side]
+        while heap:
+            price = -heap[0] if side == "BUY" else heap[0]
+            if levels.get(price, 0) != 0:
+                return price, levels[price]
+            heapq.heappop(heap)
+        return None
+
+    def to_state(self) -> list:
+        sides, ids, prices, qtys = [], [], [], []
+        for (side, oid), (p, q) in self.orders.items():
+            sides.append(side), ids.append(oid), prices.append(float(p)), qtys.append(int(q))
+        lsides, lprices, ldepths = [], [], []
+        for side, levels in self.depth.items():
+            for p, d in levels.items():
+                lsides.append(side), lprices.append(float(p)), ldepths.append(int(d))
+        return [sides, ids, prices, qtys, lsides, lprices, ldepths]
+
+    @classmethod
+    def from_state(cls, sides, ids, prices, qtys, lsides, lprices, ldepths) -> "Book":
+        book = cls()
+        for side, oid, p, q in zip(sides or [], ids or [], prices or [], qtys or []):
+            book.orders[(side, oid)] = (p, q)
+        for side, p, d in zip(lsides or [], lprices or [], ldepths or []):
+            book.depth[side][p] = d
+            heapq.heappush(book.heaps[side], -p if side == "BUY" else p)
+        return book
+
+
+def _micros(ts) -> int:
+    return int(pd.Timestamp(ts).value // 1000)
+
+
+def _timestamp(us: int):
+    return pd.Timestamp(int(us) * 1000)
+
+
+def step(key, batches, state, emit_quotes: bool, skip_unknown: bool = False,
+         held_cap: int = DEFAULT_HELD_CAP):
+    """One micro-batch of one book (the ``applyInPandasWithState`` function)."""
+    book_name = key[0]
+    arrived = pd.concat(list(batches), ignore_index=True)
+    if state.exists:
+        s = state.get
+        started, next_seq = s[0], s[1]
+        held = {c: list(s[2 + i] or []) for i, c in enumerate(_HELD)}
+        rest = list(s[2 + len(_HELD):])
+    else:
+        started, next_seq = False, None
+        held = {c: [] for c in _HELD}
+        rest = [[], [], [], [], [], [], [], None]
+    if not started and len(arrived):
+        next_seq, started = int(arrived["seq_num"].min()), True
+
+    pending = {int(seq): tuple(held[c][i] for c in _HELD)
+               for i, seq in enumerate(held["seq_num"])}
+    for row in arrived.itertuples(index=False):
+        seq = int(row.seq_num)
+        if seq >= next_seq and seq not in pending:
+            pending[seq] = (seq, row.op, row.order_id, row.side, _micros(row.time),
+                            float(row.price), int(row.qty))
+
+    book = Book.from_state(*rest[:7]) if emit_quotes else None
+    last_quote = tuple(rest[7]) if rest[7] else None
+    released, quotes = [], []
+    while next_seq in pending:
+        seq, op, oid, side, t_us, price, qty = pending.pop(next_seq)
+        next_seq += 1
+        if not emit_quotes:
+            released.append((book_name, seq, op, oid, side, _timestamp(t_us), price, qty))
+            continue
+        try:
+            book.apply(op, oid, side, price, qty, skip_unknown)
+        except UnknownOrder as err:
+            raise UnknownOrder(f"book {book_name} seq {seq}: {err}") from None
+        bid, ask = book.best("BUY"), book.best("SELL")
+        if bid is not None and ask is not None:
+            quote = (bid[0], ask[0], float(bid[1]), float(ask[1]))
+            if quote != last_quote:
+                quotes.append((book_name, _timestamp(t_us), bid[0], ask[0], int(bid[1]),
+                               int(ask[1]), seq))
+                last_quote = quote
+    if len(pending) > held_cap:
+        raise HeldEventsOverflow(
+            f"book {book_name}: {len(pending)} events held waiting for {next_seq}; cap {held_cap}")
+
+    ordered = [pending[k] for k in sorted(pending)]
+    held = [[r[i] for r in ordered] for i in range(len(_HELD))]
+    book_state = book.to_state() if emit_quotes else [[], [], [], [], [], [], []]
+    state.update(tuple([started, next_seq] + held + book_state
+                       + [list(last_quote) if last_quote else None]))
+    if emit_quotes:
+        yield pd.DataFrame(quotes, columns=QUOTE_SCHEMA.fieldNames())
+    else:
+        yield pd.DataFrame(released, columns=EVENT_SCHEMA.fieldNames())
