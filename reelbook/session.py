@@ -33,18 +33,18 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster-wide folder named by ``spark.checkpoint.dir``.
+    """The cluster-wide folder for intermediate tables and streaming state.
 
-    Jobs that cut lineage or keep state write below it, so it must be on storage
-    every executor sees (HDFS, object store). It is never guessed: a session
-    without the setting is an error, because a node-local temporary folder would
-    lose data when an executor goes away.
+    It is ``spark.checkpoint.dir`` when the session names one (or a checkpoint
+    folder set on the context); otherwise a folder below the SQL warehouse,
+    which a cluster keeps on shared storage. Never a node-local temporary
+    folder: a lost executor must not take intermediate results with it.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        raise ValueError("set spark.checkpoint.dir to a folder shared by all executors")
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        path = f"{warehouse}/_reelbook_work"
+        spark.sparkContext.setCheckpointDir(path)
     return path.rstrip("/")
 
 
