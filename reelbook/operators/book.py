@@ -336,6 +336,17 @@ def l1_lines(quotes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
     return header.unionByName(body)
 
 
+QUOTES_TABLE_SCHEMA = ("time TIMESTAMP, bid_price DOUBLE, ask_price DOUBLE, bid_size BIGINT, "
+                       "ask_size BIGINT, seq_num BIGINT, book STRING")
+
+
+def write_quotes(quotes: DataFrame, path: str) -> None:
+    """Quotes as Parquet, one folder per book, each file in sequence order."""
+    (quotes.repartitionByRange("book", "seq_num").sortWithinPartitions("book", "seq_num")
+     .select("time", "bid_price", "ask_price", "bid_size", "ask_size", "seq_num", "book")
+     .write.mode("overwrite").partitionBy("book").parquet(path))
+
+
 def write_l1_csv(lines: DataFrame, path: str) -> None:
     """One CSV file per book (folder ``book=<name>``), header first, in seq order.
 

@@ -58,7 +58,15 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for name, (_, expr) in aggs.items():
         staged = staged.withColumn(f"__v_{name}", expr)
 
-    summary = staged.groupBy(*keys, b).agg(
+    # The slice scan and the slice totals read the same shuffle of ``staged``
+    # by (keys, bucket), so the input is computed once.
+    local = Window.partitionBy(*keys, b).orderBy(*_order_cols(order, descending))
+    local = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
+    scanned = staged
+    for name, (fn, _) in aggs.items():
+        scanned = scanned.withColumn(f"__l_{name}", _AGG[fn](f"__v_{name}").over(local))
+
+    summary = scanned.groupBy(*keys, b).agg(
         *[_AGG[fn](f"__v_{name}").alias(f"__t_{name}") for name, (fn, _) in aggs.items()])
     bucket_order = F.col(b).desc() if descending else F.col(b).asc()
     earlier = Window.partitionBy(*keys).orderBy(bucket_order).rowsBetween(
@@ -68,12 +76,6 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         *[_AGG[fn](f"__t_{name}").over(earlier).alias(f"__o_{name}")
           for name, (fn, _) in aggs.items()])
 
-    local = Window.partitionBy(*keys, b).orderBy(*_order_cols(order, descending))
-    local = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
-    scanned = staged
-    for name, (fn, _) in aggs.items():
-        scanned = scanned.withColumn(f"__l_{name}", _AGG[fn](f"__v_{name}").over(local))
-
     out = scanned.join(summary, [*keys, b], "left")
     for name, (fn, _) in aggs.items():
         loc, off = F.col(f"__l_{name}"), F.col(f"__o_{name}")
@@ -104,19 +106,19 @@ def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     keys, order, cols = list(keys), list(order), list(cols)
     staged, b, made = _stage_bucket(df, bucket)
 
-    edge = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__c_{c}") for c in cols])
-    pick = F.max if direction == "previous" else F.min
-    summary = staged.groupBy(*keys, b).agg(pick(edge).alias("__edge"))
-    by_bucket = Window.partitionBy(*keys).orderBy(b)
-    step = F.lag if direction == "previous" else F.lead
-    summary = summary.select(*keys, b, step("__edge").over(by_bucket).alias("__nb"))
-
     local = Window.partitionBy(*keys, b).orderBy(
         *_order_cols(order, descending=direction == "next"))
     scanned = staged.withColumn("__edge_row", F.row_number().over(local) == 1)
     for c in cols:
         scanned = scanned.withColumn(f"__loc_{c}", F.lag(c).over(local))
 
+    edge = F.struct(*[F.col(c) for c in order], *[F.col(c).alias(f"__c_{c}") for c in cols])
+    pick = F.max if direction == "previous" else F.min
+    summary = scanned.groupBy(*keys, b).agg(pick(edge).alias("__edge"))
+    by_bucket = Window.partitionBy(*keys).orderBy(b)
+    step = F.lag if direction == "previous" else F.lead
+    summary = summary.select(*keys, b, step("__edge").over(by_bucket).alias("__nb"))
+
     out = scanned.join(summary, [*keys, b], "left")
     for c in cols:
         out = out.withColumn(

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from reelbook.operators import asof, runs
+from reelbook.session import run_dir
 from reelbook.sources import tables
 
 CHIPS_PER_DOLLAR = 10_000_000   # chips in one dollar
@@ -179,7 +180,10 @@ def query_free_spin_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def query_free_spin_awards_scheduled(spark: SparkSession, base_dir: str) -> DataFrame:
-    return scheduled_awards(tables.spin_history(spark, base_dir))
+    """The daily run: pay the awards, write the CSV, hand back what was written."""
+    out = run_dir(spark, "scheduled-awards")
+    write_awards_csv(scheduled_awards(tables.spin_history(spark, base_dir)), out)
+    return read_awards_csv(spark, out)
 
 
 def query_free_spin_awards_procedure(spark: SparkSession, base_dir: str) -> DataFrame:

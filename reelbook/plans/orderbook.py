@@ -84,8 +84,11 @@ def query_book_top_after_each_event(spark: SparkSession, base_dir: str) -> DataF
 
 
 def query_l3_to_l1(spark: SparkSession, base_dir: str) -> DataFrame:
-    quotes = l3_to_l1(_raw(spark, base_dir))
-    return quotes.select("book", "time", "bid_price", "ask_price", "bid_size", "ask_size",
+    """Rebuild the quotes, store them per book in seq order, and read them back."""
+    out = run_dir(spark, "l1-quotes")
+    book.write_quotes(l3_to_l1(_raw(spark, base_dir)), out)
+    stored = spark.read.schema(book.QUOTES_TABLE_SCHEMA).parquet(out)
+    return stored.select("book", "time", "bid_price", "ask_price", "bid_size", "ask_size",
                          "seq_num")
 
 
