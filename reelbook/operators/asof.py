@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators.ordered import running_aggregate, time_bucket
 
-DEFAULT_SLICE_SECONDS = 3600
+DEFAULT_SLICE_SECONDS = 60
 
 
 def seconds_table(spins: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:

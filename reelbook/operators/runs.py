@@ -15,7 +15,10 @@ from reelbook.operators.ordered import (block_bucket, neighbor_values, running_a
                                         time_bucket)
 
 SPIN_ORDER = ("event_time", "line_no")
-DEFAULT_SLICE_SECONDS = 3600
+# Width of the time slices a player's history is cut into. A slice is one task's
+# share of a player, so it must stay small for the busiest player: at 60 s a player
+# spinning 10^5 times a second still gives slices of a few million rows.
+DEFAULT_SLICE_SECONDS = 60
 DEFAULT_FILE_BLOCK = 1 << 16
 
 WIN_TYPE = "decimal(38,5)"
