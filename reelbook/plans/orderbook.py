@@ -106,3 +106,45 @@ def query_l1_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     out = run_dir(spark, "l1-csv")
     book.write_l1_csv(lines, out)
     return lines
+
+
+def spread_profile(quotes: DataFrame) -> DataFrame:
+    """Per book and UTC minute: quote changes and the spread they quoted."""
+    minute = F.date_trunc("minute", F.col("time"))
+    spread = F.col("ask_price") - F.col("bid_price")
+    return quotes.groupBy("book", minute.alias("minute")).agg(
+        F.count(F.lit(1)).alias("quotes"),
+        F.avg(spread).alias("mean_spread"),
+        F.min(spread).alias("min_spread"),
+        F.max(spread).alias("max_spread"),
+        F.avg(F.col("bid_size") + F.col("ask_size")).alias("mean_top_size"))
+
+
+def order_lifetimes(states: DataFrame) -> DataFrame:
+    """Per order: span, events by kind, quantity traded and how it ended.
+
+    ``ended`` is ``deleted`` when a DELETE removed it last, ``filled`` when it
+    rests with nothing left, else ``resting``.
+    """
+    last = F.max(F.struct("pos", "exists_after", "qty_after", "op")).alias("__last")
+    out = states.groupBy("book", "side", "order_id").agg(
+        F.min("seq_num").alias("first_seq"), F.max("seq_num").alias("last_seq"),
+        F.count(F.lit(1)).alias("events"),
+        F.sum((F.col("op") == "UPDATE").cast("long")).alias("updates"),
+        F.sum((F.col("op") == "TRADE").cast("long")).alias("trades"),
+        F.sum(F.when(F.col("op") == "TRADE", F.col("qty")).otherwise(F.lit(0)))
+        .cast("long").alias("traded_qty"),
+        last)
+    ended = (F.when(~F.col("__last.exists_after"), F.lit("deleted"))
+             .when(F.col("__last.qty_after") == 0, F.lit("filled"))
+             .otherwise(F.lit("resting")))
+    return out.select("book", "side", "order_id", "first_seq", "last_seq", "events", "updates",
+                      "trades", "traded_qty", ended.alias("ended"))
+
+
+def query_l1_spread_profile(spark: SparkSession, base_dir: str) -> DataFrame:
+    return spread_profile(l3_to_l1(_raw(spark, base_dir)))
+
+
+def query_order_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_lifetimes(build(_raw(spark, base_dir)).states)

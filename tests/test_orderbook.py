@@ -170,3 +170,27 @@ def test_plain_decimal(spark):
     df = spark.createDataFrame([(400.25,), (10.0,), (1.0e7,), (3.0e-4,), (0.1,)], "x double")
     got = [r[0] for r in df.select(book.plain_decimal(F.col("x"))).collect()]
     assert got == ["400.25", "10.0", "10000000.0", "0.0003", "0.1"]
+
+
+def test_order_lifetimes_by_hand(spark):
+    raw = spark.createDataFrame(_raw_rows(HAND), RAW_SCHEMA)
+    got = {(r.side, r.order_id): r for r in
+           orderbook.order_lifetimes(orderbook.build(raw, block=2).states).collect()}
+    assert got[("SELL", "x")].ended == "filled" and got[("SELL", "x")].traded_qty == 4
+    assert got[("BUY", "b")].ended == "deleted" and got[("BUY", "b")].events == 2
+    assert got[("BUY", "a")].ended == "resting" and got[("BUY", "a")].updates == 2
+    assert got[("SELL", "y")].ended == "deleted" and got[("SELL", "z")].ended == "resting"
+    assert (got[("BUY", "a")].first_seq, got[("BUY", "a")].last_seq) == (1, 11)
+
+
+def test_spread_profile_matches_pandas(spark, sf0001):
+    quotes = orderbook.l3_to_l1(tables.l3_events(spark, sf0001))
+    got = spark_rows(orderbook.spread_profile(quotes).select(
+        "book", "quotes", "mean_spread", "min_spread", "max_spread"))
+    pdf = quotes.toPandas()
+    pdf["minute"] = pdf["time"].dt.floor("min")
+    pdf["spread"] = pdf["ask_price"] - pdf["bid_price"]
+    agg = pdf.groupby(["book", "minute"])["spread"].agg(["count", "mean", "min", "max"]).reset_index()
+    want = [(r.book, int(r["count"]), float(r["mean"]), float(r["min"]), float(r["max"]))
+            for _, r in agg.iterrows()]
+    assert_same_rows(got, want)
