@@ -182,6 +182,9 @@ def test_jdbc_export_replaces_dates(spark, sf0001, scratch_dir):
     per_day = {r[0]: r[1] for r in back.groupBy("DATAFILE_DATE").count().collect()}
     want = {r[0]: r[1] for r in stored.groupBy("datafile_date").count().collect()}
     assert per_day == want
+    exported = spark_rows(loads.query_export_events_jdbc(spark, sf0001).drop("processed_time"))
+    loaded = spark_rows(loads.query_daily_load_spin_events(spark, sf0001).drop("processed_time"))
+    assert_same_rows(exported, loaded)
 
 
 def test_landing_files_in_range(spark, sf0001):
