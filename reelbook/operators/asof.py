@@ -16,7 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.operators.ordered import running_aggregate, time_bucket
+from reelbook.functions.times import time_bucket
+from reelbook.operators.ordered import running_aggregate
 
 DEFAULT_SLICE_SECONDS = 60
 

@@ -24,14 +24,15 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from reelbook.operators.ordered import block_bucket, neighbor_values, running_aggregate
+from reelbook.functions.numbers import block_bucket, plain_decimal
+from reelbook.functions.times import parse_utc_text, utc_text
+from reelbook.operators.ordered import neighbor_values, running_aggregate
 from reelbook.session import materialize
 
 EVENT_COLUMNS = ("book", "seq_num", "op", "order_id", "side", "time", "price", "qty")
 BUY, SELL = "BUY", "SELL"
 DEFAULT_BLOCK = 4096
 DEFAULT_FANOUT = 8
-UTC_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS z"
 
 
 def _filled(c: str) -> Column:
@@ -52,7 +53,7 @@ def normalize(raw: DataFrame) -> DataFrame:
         "book", "seq_num", op.alias("op"),
         F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in ids]).alias("order_id"),
         F.concat(*[F.coalesce(F.col(c), F.lit("")) for c in sides]).alias("side"),
-        F.to_timestamp(F.col("time"), UTC_TIME_FORMAT).alias("time"),
+        parse_utc_text(F.col("time")).alias("time"),
         sum((F.coalesce(F.col(c), F.lit(0.0)) for c in prices), F.lit(0.0)).alias("price"),
         sum((F.coalesce(F.col(c), F.lit(0)) for c in qtys), F.lit(0)).cast("long").alias("qty"))
 
@@ -304,20 +305,6 @@ def final_orders(states: DataFrame) -> DataFrame:
         F.col("__last.seq_num").alias("last_seq"))
 
 
-def plain_decimal(x: Column) -> Column:
-    """Shortest text of a double that reads back the same, without an exponent."""
-    text = x.cast("string")
-    wide = F.regexp_replace(x.cast("decimal(38,12)").cast("string"), "0+$", "")
-    wide = F.when(wide.endswith("."), F.concat(wide, F.lit("0"))).otherwise(wide)
-    return F.when(text.contains("E"), wide).otherwise(text)
-
-
-def utc_text(ts: Column) -> Column:
-    """``YYYY-MM-DD HH:MM:SS.ffffff UTC`` whatever the session time zone."""
-    wall = F.convert_timezone(None, F.lit("UTC"), ts.cast("timestamp_ntz"))
-    return F.concat(F.date_format(wall, "yyyy-MM-dd HH:mm:ss.SSSSSS"), F.lit(" UTC"))
-
-
 L1_HEADER = "time,bid_price,ask_price,bid_size,ask_size,seq_num"
 
 

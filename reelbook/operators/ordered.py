@@ -129,18 +129,3 @@ def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
         f"{prefix}exists",
         F.when(F.col("__edge_row"), F.col("__nb").isNotNull()).otherwise(F.lit(True)))
     return out.drop(*([b] if made else []), "__edge_row", "__nb", *[f"__loc_{c}" for c in cols])
-
-
-def time_bucket(ts: Column, seconds: int) -> Column:
-    """Slice number of a zoneless timestamp for slices of ``seconds`` seconds.
-
-    Built from the calendar parts so it is monotone whatever the session zone.
-    """
-    days = F.datediff(F.to_date(ts), F.lit("1970-01-01").cast("date")).cast("long")
-    secs = days * 86400 + F.hour(ts) * 3600 + F.minute(ts) * 60 + F.second(ts)
-    return F.floor(secs / F.lit(seconds)).cast("long")
-
-
-def block_bucket(position: Column, width: int) -> Column:
-    """Block number of a non-negative integer position for blocks of ``width``."""
-    return F.floor(position / F.lit(width)).cast("long")

@@ -11,8 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.operators.ordered import (block_bucket, neighbor_values, running_aggregate,
-                                        time_bucket)
+from reelbook.functions.numbers import block_bucket
+from reelbook.functions.times import time_bucket
+from reelbook.operators.ordered import neighbor_values, running_aggregate
 
 SPIN_ORDER = ("event_time", "line_no")
 # Width of the time slices a player's history is cut into. A slice is one task's

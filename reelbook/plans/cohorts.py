@@ -18,6 +18,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from reelbook.functions.numbers import percent_half_up
 from reelbook.plans import loads
 from reelbook.session import run_dir
 from reelbook.sources import landed, tables
@@ -90,14 +91,6 @@ def player_facts(logins: DataFrame, n: int = 3, m: int = 7,
                       F.coalesce("spend_dm", F.lit(0)).cast(MONEY).alias("spend_dm"))
 
 
-def _percent_half_up(part: Column, whole: Column) -> Column:
-    """100 * part / whole rounded half up to 2 decimals, in exact integer arithmetic."""
-    x = part.cast("long") * 20000 + whole.cast("long")
-    y = whole.cast("long") * 2
-    hundredths = ((x - x % y) / y).cast("long")
-    return F.when(whole > 0, hundredths / F.lit(100.0))
-
-
 def retention_arpi(facts: DataFrame) -> DataFrame:
     """Per install day, each unit weighing one: retention and average spend."""
     return (facts.groupBy(F.col("install_day").alias("install_date"))
@@ -105,7 +98,7 @@ def retention_arpi(facts: DataFrame) -> DataFrame:
                  F.sum((F.col("rows_dn") > 0).cast("long")).alias("__active"),
                  F.sum("spend_dm").alias("__spend"))
             .select("install_date",
-                    _percent_half_up(F.col("__active"), F.col("__units")).alias("retention_D3"),
+                    percent_half_up(F.col("__active"), F.col("__units")).alias("retention_D3"),
                     (F.col("__spend").cast("double") / F.col("__units")).alias("ARPI_D7"))
             .orderBy("install_date"))
 
@@ -123,7 +116,7 @@ def retention_arpi_rows(facts: DataFrame) -> DataFrame:
                  F.sum(F.col("logins") * F.col("rows_dn")).alias("__flags"),
                  F.sum(F.col("spend_dm") * joined.cast("decimal(20,0)")).alias("__spend"))
             .select("install_date",
-                    _percent_half_up(F.col("__flags"), F.col("__rows")).alias("retention_D3"),
+                    percent_half_up(F.col("__flags"), F.col("__rows")).alias("retention_D3"),
                     (F.col("__spend").cast("double") / F.col("__rows")).alias("ARPI_D7"))
             .orderBy("install_date"))
 
@@ -163,7 +156,7 @@ def retention_curve(logins: DataFrame, days: int = 30) -> DataFrame:
     act = F.coalesce("active_players", F.lit(0)).cast("long")
     return out.select(F.col("install_day").alias("install_date"), F.col("day_n").cast("int"),
                       F.col("cohort_players").cast("long"), act.alias("active_players"),
-                      _percent_half_up(act, F.col("cohort_players")).alias("retention"))
+                      percent_half_up(act, F.col("cohort_players")).alias("retention"))
 
 
 def arpi_curve(logins: DataFrame, days: int = 30) -> DataFrame:

@@ -13,6 +13,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from reelbook.functions.json import clean_line, has_json_key, is_json_object
+from reelbook.functions.times import datetime_text_seconds, is_datetime_text
+
 FILE_DATE_PATTERN = r"_(\d{8})\.[^./]*$"
 # Accepted date-time text: date, ' ' or 'T', time, optional fraction of a second.
 DATETIME_PATTERN = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
@@ -41,31 +44,6 @@ def file_date(file_name: Column) -> Column:
     return F.regexp_extract(file_name, FILE_DATE_PATTERN, 1)
 
 
-def clean_line(line: Column) -> Column:
-    """Drop a leading byte-order mark and surrounding white space."""
-    return F.regexp_replace(line, r"^[\s\x{FEFF}]+|\s+$", "")
-
-
-def _is_object(text: Column) -> Column:
-    return F.json_object_keys(text).isNotNull()
-
-
-def _has_key(text: Column, key: str) -> Column:
-    return F.coalesce(F.array_contains(F.json_object_keys(text), key), F.lit(False))
-
-
-def _valid_datetime(text: Column, pattern: str) -> Column:
-    normal = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
-    parsed = F.try_to_timestamp(normal, F.lit("yyyy-MM-dd HH:mm:ss"))
-    return F.coalesce(text.rlike(pattern) & parsed.isNotNull(), F.lit(False))
-
-
-def _datetime_seconds(text: Column) -> Column:
-    """Wall-clock value of an accepted date-time text, fraction dropped (not rounded)."""
-    normal = F.concat(F.substring(text, 1, 10), F.lit(" "), F.substring(text, 12, 8))
-    return F.to_timestamp_ntz(normal, F.lit("yyyy-MM-dd HH:mm:ss"))
-
-
 def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) -> DataFrame:
     """Check and parse landed spin lines.
 
@@ -80,12 +58,12 @@ def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) ->
                           top.alias("__top"))
     dev = F.col("__top.device")
     staged = staged.withColumn("__type", F.get_json_object(dev, "$.type"))
-    objects_ok = (_is_object(F.col("__top.play")) & _is_object(F.col("__top.altId"))
-                  & _is_object(dev) & _is_object(F.col("__type")))
+    objects_ok = (is_json_object(F.col("__top.play")) & is_json_object(F.col("__top.altId"))
+                  & is_json_object(dev) & is_json_object(F.col("__type")))
     evt = F.col("__top.EvtDatetime")
-    reason = (F.when(~_is_object(F.col("__text")), F.lit("not_json"))
+    reason = (F.when(~is_json_object(F.col("__text")), F.lit("not_json"))
               .when(~objects_ok, F.lit("missing_object"))
-              .when(~_valid_datetime(evt, DATETIME_PATTERN), F.lit("bad_time")))
+              .when(~is_datetime_text(evt, DATETIME_PATTERN), F.lit("bad_time")))
     staged = staged.withColumn("reason", reason)
 
     play = F.from_json(F.col("__top.play"), "bet BIGINT, win DECIMAL(20,5)")
@@ -97,16 +75,16 @@ def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) ->
         file_date(F.col("file_name")).alias("datafile_date"),
         processed_time.cast("timestamp_ntz").alias("processed_time"),
         F.col("__top.id").alias("id"),
-        F.when(valid, _datetime_seconds(evt)).alias("event_time"),
+        F.when(valid, datetime_text_seconds(evt)).alias("event_time"),
         play.getField("bet").alias("play_bet"),
         play.getField("win").alias("play_win"),
         alt.getField("supId").alias("altid_supid"),
         alt.getField("socId").alias("altid_socid"),
         device.getField("id").alias("device_id"),
         dtype.getField("OS").alias("device_id_type_os"),
-        F.when(_has_key(F.col("__type"), "Model"), dtype.getField("Model"))
+        F.when(has_json_key(F.col("__type"), "Model"), dtype.getField("Model"))
         .otherwise(F.lit("")).alias("device_id_type_model"),
-        F.when(_has_key(dev, "platform"), device.getField("platform"))
+        F.when(has_json_key(dev, "platform"), device.getField("platform"))
         .otherwise(F.lit("")).alias("device_platform"),
         "file_name", "line_no", "line", "reason")
 
@@ -127,8 +105,8 @@ def parse_login_lines(lines: DataFrame, processed_time: Column | None = None) ->
     login_ok = F.coalesce(login.rlike(DATE_PATTERN)
                           & F.try_to_timestamp(login, F.lit("yyyy-MM-dd")).isNotNull(),
                           F.lit(False))
-    install_ok = _valid_datetime(install, SECONDS_DATETIME_PATTERN)
-    reason = (F.when(~_is_object(F.col("__text")), F.lit("not_json"))
+    install_ok = is_datetime_text(install, SECONDS_DATETIME_PATTERN)
+    reason = (F.when(~is_json_object(F.col("__text")), F.lit("not_json"))
               .when(~(login_ok & install_ok), F.lit("bad_date")))
     staged = staged.withColumn("reason", reason)
     valid = F.col("reason").isNull()
@@ -137,7 +115,7 @@ def parse_login_lines(lines: DataFrame, processed_time: Column | None = None) ->
         processed_time.cast("timestamp_ntz").alias("processed_time"),
         F.col("__j.id").alias("id"),
         F.when(valid, F.to_timestamp_ntz(login, F.lit("yyyy-MM-dd"))).alias("login_date"),
-        F.when(valid, _datetime_seconds(install)).alias("install_date"),
+        F.when(valid, datetime_text_seconds(install)).alias("install_date"),
         F.round(F.col("__j.Revenue"), 6).cast("decimal(20,6)").alias("revenue"),
         "file_name", "line_no", "line", "reason")
 

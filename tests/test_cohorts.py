@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, duck_rows, spark_rows
+from reelbook.functions.numbers import percent_half_up
 from reelbook.plans import cohorts, cohorts_sql
 from reelbook.sources import tables
 
@@ -69,5 +70,5 @@ def test_both_weightings_and_month_boundary(spark):
 
 def test_half_up_rounding(spark):
     df = spark.createDataFrame([(1, 8), (1, 3), (2, 3), (1, 16)], "a long, b long")
-    got = [r[0] for r in df.select(cohorts._percent_half_up(F.col("a"), F.col("b"))).collect()]
+    got = [r[0] for r in df.select(percent_half_up(F.col("a"), F.col("b"))).collect()]
     assert got == [12.5, 33.33, 66.67, 6.25]

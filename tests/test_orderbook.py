@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from book_model import apply_book
 from compare import assert_same_rows, spark_rows
+from reelbook.functions.numbers import plain_decimal
 from reelbook.operators import book
 from reelbook.plans import orderbook
 from reelbook.sources import tables
@@ -168,7 +169,7 @@ def test_l1_csv_lines(spark, sf0001, scratch_dir):
 
 def test_plain_decimal(spark):
     df = spark.createDataFrame([(400.25,), (10.0,), (1.0e7,), (3.0e-4,), (0.1,)], "x double")
-    got = [r[0] for r in df.select(book.plain_decimal(F.col("x"))).collect()]
+    got = [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()]
     assert got == ["400.25", "10.0", "10000000.0", "0.0003", "0.1"]
 
 
