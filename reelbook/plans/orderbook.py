@@ -35,7 +35,9 @@ def build(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_
     states = book.order_states(applied, skip_unknown)
     changes = book.level_changes(states)
     books = applied.select("book", "book_events").distinct()
-    history = book.depth_history(changes, block).join(books, "book")
+    # The depth history feeds two scans (live intervals, final depth); store it
+    # once so the order states behind it are not derived twice.
+    history = materialize(book.depth_history(changes, block).join(books, "book"), "depth-history")
     return BookViews(applied, states, changes, history)
 
 
@@ -48,7 +50,8 @@ def top_of_book(views: BookViews, block: int = book.DEFAULT_BLOCK,
 def l3_to_l1(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_BLOCK,
              fanout: int = book.DEFAULT_FANOUT) -> DataFrame:
     views = build(raw, skip_unknown, block)
-    return book.quote_changes(top_of_book(views, block, fanout), block)
+    tops = materialize(top_of_book(views, block, fanout), "book-tops")
+    return book.quote_changes(tops, block)
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
