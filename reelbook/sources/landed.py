@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.json import clean_line, has_json_key, is_json_object
+from reelbook.functions.json import clean_line, is_json_object
 from reelbook.functions.times import datetime_text_seconds, is_datetime_text
 
 FILE_DATE_PATTERN = r"_(\d{8})\.[^./]*$"
@@ -44,47 +44,54 @@ def file_date(file_name: Column) -> Column:
     return F.regexp_extract(file_name, FILE_DATE_PATTERN, 1)
 
 
+SPIN_JSON_SCHEMA = (
+    "id BIGINT, EvtDatetime STRING, play STRUCT<bet: BIGINT, win: DECIMAL(20,5)>, "
+    "altId STRUCT<supId: STRING, socId: STRING>, "
+    "device STRUCT<id: STRING, type: STRUCT<OS: STRING, Model: STRING>, platform: STRING>")
+
+
+def _key_present(text: Column, key: str) -> Column:
+    """The line names ``key`` as an object key (a quoted name followed by a colon)."""
+    return text.rlike(r'(?<!\\)"' + key + r'"\s*:')
+
+
 def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) -> DataFrame:
     """Check and parse landed spin lines.
 
     Returns the event columns plus ``file_name, line_no, line, reason``; ``reason``
     is null for valid lines, else ``not_json``, ``missing_object`` or ``bad_time``.
+    Each line is parsed once into the nested layout (a value of the wrong type
+    becomes null on its own) plus once to confirm it is a single JSON object.
+    ``Model`` and ``platform`` are told absent from null by whether the line
+    names the key; only ``device.type`` and ``device`` carry those names.
     """
     processed_time = processed_time if processed_time is not None else F.localtimestamp()
     text = clean_line(F.col("line"))
-    top = F.from_json(text, "id BIGINT, EvtDatetime STRING, play STRING, altId STRING, "
-                            "device STRING")
     staged = lines.select("file_name", "line_no", "line", text.alias("__text"),
-                          top.alias("__top"))
-    dev = F.col("__top.device")
-    staged = staged.withColumn("__type", F.get_json_object(dev, "$.type"))
-    objects_ok = (is_json_object(F.col("__top.play")) & is_json_object(F.col("__top.altId"))
-                  & is_json_object(dev) & is_json_object(F.col("__type")))
-    evt = F.col("__top.EvtDatetime")
+                          F.from_json(text, SPIN_JSON_SCHEMA).alias("__j"))
+    j = F.col("__j")
+    objects_ok = (j.play.isNotNull() & j.altId.isNotNull() & j.device.isNotNull()
+                  & j.device.type.isNotNull())
+    evt = j.EvtDatetime
     reason = (F.when(~is_json_object(F.col("__text")), F.lit("not_json"))
               .when(~objects_ok, F.lit("missing_object"))
               .when(~is_datetime_text(evt, DATETIME_PATTERN), F.lit("bad_time")))
     staged = staged.withColumn("reason", reason)
-
-    play = F.from_json(F.col("__top.play"), "bet BIGINT, win DECIMAL(20,5)")
-    alt = F.from_json(F.col("__top.altId"), "supId STRING, socId STRING")
-    device = F.from_json(dev, "id STRING, platform STRING")
-    dtype = F.from_json(F.col("__type"), "OS STRING, Model STRING")
     valid = F.col("reason").isNull()
     return staged.select(
         file_date(F.col("file_name")).alias("datafile_date"),
         processed_time.cast("timestamp_ntz").alias("processed_time"),
-        F.col("__top.id").alias("id"),
+        j.id.alias("id"),
         F.when(valid, datetime_text_seconds(evt)).alias("event_time"),
-        play.getField("bet").alias("play_bet"),
-        play.getField("win").alias("play_win"),
-        alt.getField("supId").alias("altid_supid"),
-        alt.getField("socId").alias("altid_socid"),
-        device.getField("id").alias("device_id"),
-        dtype.getField("OS").alias("device_id_type_os"),
-        F.when(has_json_key(F.col("__type"), "Model"), dtype.getField("Model"))
+        j.play.bet.alias("play_bet"),
+        j.play.win.alias("play_win"),
+        j.altId.supId.alias("altid_supid"),
+        j.altId.socId.alias("altid_socid"),
+        j.device.id.alias("device_id"),
+        j.device.type.OS.alias("device_id_type_os"),
+        F.when(_key_present(F.col("__text"), "Model"), j.device.type.Model)
         .otherwise(F.lit("")).alias("device_id_type_model"),
-        F.when(has_json_key(dev, "platform"), device.getField("platform"))
+        F.when(_key_present(F.col("__text"), "platform"), j.device.platform)
         .otherwise(F.lit("")).alias("device_platform"),
         "file_name", "line_no", "line", "reason")
 
