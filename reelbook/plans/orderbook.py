@@ -35,15 +35,16 @@ def build(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_
     states = book.order_states(applied, skip_unknown)
     changes = book.level_changes(states)
     books = applied.select("book", "book_events").distinct()
-    # The depth history feeds two scans (live intervals, final depth); store it
-    # once so the order states behind it are not derived twice.
-    history = materialize(book.depth_history(changes, block).join(books, "book"), "depth-history")
+    history = book.depth_history(changes, block).join(books, "book")
     return BookViews(applied, states, changes, history)
 
 
 def top_of_book(views: BookViews, block: int = book.DEFAULT_BLOCK,
                 fanout: int = book.DEFAULT_FANOUT) -> DataFrame:
-    intervals = book.live_intervals(views.history, block)
+    # The intervals scan the history in two branches; store it once so the
+    # order states behind it are not derived twice.
+    history = materialize(views.history, "depth-history")
+    intervals = book.live_intervals(history, block)
     return book.top_after_each_event(views.applied, intervals, fanout)
 
 
