@@ -130,6 +130,33 @@ def _stack_metrics(df: DataFrame, keys: list[str]) -> DataFrame:
     return cast.unpivot(keys, list(METRICS), "metric", "value")
 
 
+def _grain_sections(frame: DataFrame) -> DataFrame:
+    """Group and segment sums and means from one grouping-sets aggregation.
+
+    Both grains come out of a single shuffle; rows whose group (or game, for the
+    segment grain) is null are dropped afterwards, as in the separate jobs.
+    """
+    grouped = frame.filter(F.col("group_name").isNotNull()).groupingSets(
+        [["group_name"], ["group_name", "preferred_game"]], "group_name", "preferred_game")
+    aggs = []
+    for m in METRICS:
+        zero = F.lit(0).cast("long") if m == "spins" else F.lit(0.0)
+        aggs += [F.coalesce(F.sum(m), zero).cast("double").alias(f"sum_{m}"),
+                 F.avg(m).alias(f"mean_{m}")]
+    wide = grouped.agg(*aggs, F.grouping("preferred_game").alias("__group_only"))
+    wide = wide.filter((F.col("__group_only") == 1) | F.col("preferred_game").isNotNull())
+    cols = [f"{stat}_{m}" for stat in ("sum", "mean") for m in METRICS]
+    long = wide.unpivot(["group_name", "preferred_game", "__group_only"], cols, "__key", "value")
+    stat = F.split(F.col("__key"), "_", 2)
+    section = F.concat(F.when(F.col("__group_only") == 1, F.lit("group_")).otherwise(
+        F.lit("segment_")), stat[0])
+    game = F.when(F.col("__group_only") == 0, F.col("preferred_game"))
+    return long.select(section.alias("section"), F.col("group_name").cast("string"),
+                       game.cast("string").alias("preferred_game"),
+                       stat[1].alias("metric"), stat[0].alias("stat"),
+                       F.col("value").cast("double").alias("value"))
+
+
 def experiment_summary(frame: DataFrame) -> DataFrame:
     """Every statistic above in one long table keyed by section, group, game, metric, stat."""
     shape = table_shape(frame).select(
@@ -144,15 +171,7 @@ def experiment_summary(frame: DataFrame) -> DataFrame:
     uniq = unique_players(frame)
     parts.append(_section(uniq, "unique", group=F.col("group_name"),
                           stat=F.lit("unique_players"), value=F.col("unique_players")))
-    for name, df, keys, stat in (
-            ("group_sum", group_totals(frame), ["group_name"], "sum"),
-            ("group_mean", group_means(frame), ["group_name"], "mean"),
-            ("segment_sum", segment_totals(frame), ["group_name", "preferred_game"], "sum"),
-            ("segment_mean", segment_means(frame), ["group_name", "preferred_game"], "mean")):
-        long = _stack_metrics(df, keys)
-        game = F.col("preferred_game") if "preferred_game" in keys else None
-        parts.append(_section(long, name, group=F.col("group_name"), game=game,
-                              metric=F.col("metric"), stat=F.lit(stat), value=F.col("value")))
+    parts.append(_grain_sections(frame))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)

@@ -82,3 +82,24 @@ def test_summary_sections_agree_with_parts(spark, sf001):
         assert by_key[("unique", r.group_name, None, None, "unique_players")] == r.unique_players
     for r in experiments.profile_describe(frame).collect():
         assert by_key[("describe", None, None, r.metric, "p50")] == pytest.approx(r.p50)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_summary_grain_sections_equal_separate_jobs(spark, request, folder):
+    frame = tables.ab_players(spark, request.getfixturevalue(folder))
+    rows = experiments.experiment_summary(frame).collect()
+    got = {(r.section, r.group_name, r.preferred_game, r.metric, r.stat): r.value for r in rows
+           if r.section.startswith(("group_", "segment_"))}
+    want = {}
+    for section, df, stat in (("group_sum", experiments.group_totals(frame), "sum"),
+                              ("group_mean", experiments.group_means(frame), "mean"),
+                              ("segment_sum", experiments.segment_totals(frame), "sum"),
+                              ("segment_mean", experiments.segment_means(frame), "mean")):
+        for r in df.collect():
+            game = r.preferred_game if "preferred_game" in df.columns else None
+            for m in experiments.METRICS:
+                v = r[m]
+                want[(section, r.group_name, game, m, stat)] = None if v is None else float(v)
+    assert got.keys() == want.keys()
+    for k, v in want.items():
+        assert got[k] == (pytest.approx(v) if v is not None else None), k
