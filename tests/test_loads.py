@@ -205,3 +205,24 @@ def test_awards_from_raw_equal_awards_over_parsed_lines(spark, sf0001):
                                landed.EVENT_COLUMNS + ("line_no",))
     want = spark_rows(awards.procedure_awards(parsed, 1, ("event_time", "datafile_date", "line_no")))
     assert_same_rows(got, want)
+
+
+def test_file_of_only_invalid_lines_clears_its_date(spark, scratch_dir):
+    table, quarantine = f"{scratch_dir}/events", f"{scratch_dir}/events_q"
+    good = _lines(spark, SPIN_CASES[:3], "EventData/Events_20221114.jsn")
+    other = _lines(spark, SPIN_CASES[:2], "EventData/Events_20221115.jsn")
+    loads.load_table(spark, loads.EVENTS, good.unionByName(other), table, quarantine,
+                     "20221114", "20221115")
+    assert loads.read_stored(spark, loads.EVENTS, table).count() == 5
+    bad = _lines(spark, SPIN_CASES[3:], "EventData/Events_20221114.jsn")
+    report = {r.datafile_date: r for r in
+              loads.load_table(spark, loads.EVENTS, bad, table, quarantine,
+                               "20221114", "20221114").collect()}
+    assert report["20221114"].rows_loaded == 0 and report["20221114"].rows_rejected == 6
+    stored = loads.read_stored(spark, loads.EVENTS, table)
+    assert stored.filter(F.col("datafile_date") == "20221114").count() == 0
+    assert stored.filter(F.col("datafile_date") == "20221115").count() == 2
+    loads.load_table(spark, loads.EVENTS, good, table, quarantine, "20221114", "20221114")
+    q = spark.read.schema(landed.QUARANTINE_SCHEMA).parquet(quarantine)
+    assert q.filter(F.col("datafile_date") == "20221114").count() == 0
+    assert loads.read_stored(spark, loads.EVENTS, table).count() == 5
