@@ -31,7 +31,7 @@ def test_award_queries_match_single_window_sql(spark, request, folder, query, sq
 
 
 def _hand_spins(spark):
-    # Hand-worked spins: (player, second, bet, win); line_no follows the list order.
+    # Spins made up for the test: (player, second, bet, win); line_no follows the list order.
     rows = [
         (1, 1, 10, 100), (1, 2, 0, 5), (1, 3, 0, 7), (1, 4, 10, 0), (1, 5, 0, 20), (1, 6, 10, 0),
         (2, 1, 10, 50),

@@ -40,6 +40,7 @@ def test_cohort_queries_match_sql(spark, login_views, folder, query, sql):
 
 
 def _hand_logins(spark):
+    # Logins made up for the test: (player, login day, install day, revenue).
     rows = [
         (1, "2020-01-01", "2020-01-01", 1), (1, "2020-01-04", "2020-01-01", 2),
         (1, "2020-01-08", "2020-01-01", 4), (1, "2020-01-09", "2020-01-01", 8),

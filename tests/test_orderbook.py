@@ -29,7 +29,7 @@ def _raw_rows(events, book_name="B", base=0):
     return rows
 
 
-# The hand-worked book: seq, op, order, side, price, qty.
+# A book made up for the test, worked by hand: seq, op, order, side, price, qty.
 HAND = [
     (1, "ADD", "a", "BUY", 10, 5), (2, "ADD", "x", "SELL", 12, 4), (3, "ADD", "b", "BUY", 10, 3),
     (4, "ADD", "y", "SELL", 13, 9), (5, "TRADE", "x", "SELL", 12, 1), (6, "UPDATE", "a", "BUY", 9, 5),
