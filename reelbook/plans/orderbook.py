@@ -15,7 +15,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from reelbook.functions.numbers import block_bucket
 from reelbook.operators import book
+from reelbook.operators.ordered import neighbor_values
 from reelbook.session import materialize, run_dir
 from reelbook.sources import tables
 
@@ -152,3 +154,31 @@ def query_l1_spread_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def query_order_lifetimes(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_lifetimes(build(_raw(spark, base_dir)).states)
+
+
+def time_weighted_spread(quotes: DataFrame, block: int = book.DEFAULT_BLOCK) -> DataFrame:
+    """Per book and UTC minute: the spread weighted by how long each quote stood.
+
+    A quote stands from its time until the book's next quote; the book's last
+    quote has no known end and is left out. A quote standing across minutes is
+    split over them. ``seconds`` is the quoted time covered in the minute.
+    """
+    nxt = neighbor_values(quotes, ["book"], ["pos"], block_bucket(F.col("pos"), block), ["time"],
+                          direction="next")
+    spans = nxt.filter(F.col("next_exists") & (F.col("next_time") > F.col("time")))
+    first = F.date_trunc("minute", F.col("time"))
+    last = F.date_trunc("minute", F.col("next_time") - F.expr("INTERVAL 1 MICROSECOND"))
+    minutes = spans.select(
+        "book", "time", "next_time", (F.col("ask_price") - F.col("bid_price")).alias("spread"),
+        F.explode(F.sequence(first, last, F.expr("INTERVAL 1 MINUTE"))).alias("minute"))
+    lo = F.greatest(F.col("time"), F.col("minute"))
+    hi = F.least(F.col("next_time"), F.col("minute") + F.expr("INTERVAL 1 MINUTE"))
+    overlap = ((F.unix_micros(hi) - F.unix_micros(lo)) / F.lit(1e6)).alias("overlap")
+    parts = minutes.select("book", "minute", "spread", overlap)
+    return parts.groupBy("book", "minute").agg(
+        (F.sum(F.col("spread") * F.col("overlap")) / F.sum("overlap")).alias("weighted_spread"),
+        F.sum("overlap").alias("seconds"))
+
+
+def query_l1_time_weighted_spread(spark: SparkSession, base_dir: str) -> DataFrame:
+    return time_weighted_spread(l3_to_l1(_raw(spark, base_dir)))

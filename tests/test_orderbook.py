@@ -195,3 +195,27 @@ def test_spread_profile_matches_pandas(spark, sf0001):
     want = [(r.book, int(r["count"]), float(r["mean"]), float(r["min"]), float(r["max"]))
             for _, r in agg.iterrows()]
     assert_same_rows(got, want)
+
+
+def test_time_weighted_spread_matches_pandas(spark, sf0001):
+    quotes = orderbook.l3_to_l1(tables.l3_events(spark, sf0001))
+    got = spark_rows(orderbook.time_weighted_spread(quotes, block=3).select(
+        "book", "weighted_spread", "seconds"))
+    import pandas as pd
+    pdf = quotes.toPandas().sort_values(["book", "seq_num"])
+    rows = {}
+    for b, g in pdf.groupby("book"):
+        times = list(g["time"])
+        spreads = list(g["ask_price"] - g["bid_price"])
+        for i in range(len(times) - 1):
+            t, end = times[i], times[i + 1]
+            while t < end:
+                m = t.floor("min")
+                stop = min(end, m + pd.Timedelta(minutes=1))
+                acc = rows.setdefault((b, m), [0.0, 0.0])
+                secs = (stop - t).total_seconds()
+                acc[0] += spreads[i] * secs
+                acc[1] += secs
+                t = stop
+    want = [(b, v[0] / v[1], v[1]) for (b, m), v in rows.items() if v[1] > 0]
+    assert_same_rows(got, want)
