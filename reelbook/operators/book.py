@@ -64,6 +64,22 @@ def _gap_starts(seqs: DataFrame) -> DataFrame:
     return seqs.join(successors, ["book", "seq_num"], "left_anti")
 
 
+# Largest per-book table sent to every task; the tables hold one row per book.
+BOOK_BROADCAST_ROWS = 1_000_000
+
+
+def per_book(table: DataFrame, name: str) -> DataFrame:
+    """Store a one-row-per-book table once and mark it for broadcast when small.
+
+    Events are joined to such tables on ``book`` alone, so without a broadcast a
+    busy book's events would meet in one task. The broadcast is used only when
+    the stored table has at most ``BOOK_BROADCAST_ROWS`` rows; beyond that the
+    join stays a shuffle join, which adaptive execution splits where skewed.
+    """
+    stored = materialize(table, name)
+    return F.broadcast(stored) if stored.count() <= BOOK_BROADCAST_ROWS else stored
+
+
 def sequence_bounds(events: DataFrame, start_seq: DataFrame | None = None) -> DataFrame:
     """Per book: start, first missing number at or after it, and applied count.
 
@@ -75,6 +91,7 @@ def sequence_bounds(events: DataFrame, start_seq: DataFrame | None = None) -> Da
     seqs = events.select("book", "seq_num").distinct()
     starts = start_seq if start_seq is not None else \
         seqs.groupBy("book").agg(F.min("seq_num").alias("start_seq"))
+    starts = per_book(starts, "book-starts")
     gaps = _gap_starts(seqs).join(starts, "book") \
         .filter(F.col("seq_num") >= F.col("start_seq")) \
         .groupBy("book").agg((F.min("seq_num") + 1).alias("__after_gap"))
@@ -94,7 +111,7 @@ def resequence(events: DataFrame, start_seq: DataFrame | None = None) -> DataFra
     book's applied count).
     """
     unique = events.dropDuplicates(["book", "seq_num"])
-    bounds = sequence_bounds(unique, start_seq)
+    bounds = per_book(sequence_bounds(unique, start_seq), "book-bounds")
     kept = unique.join(bounds, "book").filter(
         (F.col("seq_num") >= F.col("start_seq")) & (F.col("seq_num") < F.col("first_missing")))
     return kept.select(*EVENT_COLUMNS, (F.col("seq_num") - F.col("start_seq")).alias("pos"),
