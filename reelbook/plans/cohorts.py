@@ -188,7 +188,7 @@ def approx_installs(logins: DataFrame, rsd: float = 0.01) -> DataFrame:
 
 
 def _logins(spark: SparkSession, base_dir: str) -> DataFrame:
-    return logins_from_lines(tables.login_lines(spark, base_dir))
+    return logins_from_lines(landed.spread_lines(tables.login_lines(spark, base_dir)))
 
 
 def query_cohort_retention_arpi(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -39,6 +39,21 @@ PLAYERS_TABLE_SCHEMA = (
 QUARANTINE_SCHEMA = "file_name STRING, line_no BIGINT, reason STRING, line STRING, datafile_date STRING"
 
 
+def spread_lines(lines: DataFrame) -> DataFrame:
+    """Spread landed lines over the cluster when they arrive in too few splits.
+
+    A day file that cannot be split (compressed, or one row group) is one input
+    partition, which would put all its parsing into one task. When the input has
+    fewer partitions than the default parallelism, the lines are redistributed
+    by ``(file_name, line_no)`` first; otherwise they are parsed where they are
+    read. Batch frames only; planning this reads no data.
+    """
+    sc = lines.sparkSession.sparkContext
+    if lines.rdd.getNumPartitions() < sc.defaultParallelism:
+        return lines.repartition(sc.defaultParallelism, "file_name", "line_no")
+    return lines
+
+
 def file_date(file_name: Column) -> Column:
     """The ``YYYYMMDD`` in a landed file's name (empty when there is none)."""
     return F.regexp_extract(file_name, FILE_DATE_PATTERN, 1)
