@@ -141,13 +141,13 @@ def _give(offers, donor, open_items, home, fill, lengths, capacity) -> bool:
         fits = np.flatnonzero((room >= size) & (fill >= fill[donor]))
         if len(fits):  # move: to the fullest bin with room
             target, back = int(fits[np.argmin(room[fits])]), None
-        else:  # exchange for the smallest piece whose place is large enough
+        else:  # exchange for a smaller piece, where that fills the other bin best
             theirs = lengths[open_items]
             swaps = open_items[(theirs < size) & (theirs + room[home[open_items]] >= size)
                                & (fill[home[open_items]] >= fill[donor])]
             if not len(swaps):
                 continue
-            back = int(swaps[np.argmin(lengths[swaps])])
+            back = int(swaps[np.lexsort((lengths[swaps], lengths[swaps] + room[home[swaps]]))[0]])
             target = int(home[back])
             home[back] = donor
         home[list(offer)] = target
