@@ -12,8 +12,13 @@ def clean_line(line: Column) -> Column:
 
 
 def is_json_object(text: Column) -> Column:
-    """True when the text is one JSON object (``{}`` included)."""
-    return F.json_object_keys(text).isNotNull()
+    """True when the text is one JSON object (``{}`` included) and nothing else.
+
+    The parser stops after the first value, so further text shows only when the
+    whole text must be the single item of an array.
+    """
+    return (F.json_object_keys(text).isNotNull()
+            & F.coalesce(F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1, F.lit(False)))
 
 
 def has_json_key(text: Column, key: str) -> Column:

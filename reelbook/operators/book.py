@@ -83,14 +83,17 @@ def per_book(table: DataFrame, name: str) -> DataFrame:
 def sequence_bounds(events: DataFrame, start_seq: DataFrame | None = None) -> DataFrame:
     """Per book: start, first missing number at or after it, and applied count.
 
-    ``start_seq`` is an optional frame ``(book, start_seq)``; by default a book
-    starts at its smallest sequence number. Columns ``book, start_seq,
+    ``start_seq`` is an optional frame ``(book, start_seq)``; a book it does not
+    name starts at its smallest sequence number. Columns ``book, start_seq,
     first_missing, applied``; ``first_missing`` is one past the last number when
     nothing is missing.
     """
     seqs = events.select("book", "seq_num").distinct()
-    starts = start_seq if start_seq is not None else \
-        seqs.groupBy("book").agg(F.min("seq_num").alias("start_seq"))
+    starts = seqs.groupBy("book").agg(F.min("seq_num").alias("start_seq"))
+    if start_seq is not None:
+        given = start_seq.select("book", F.col("start_seq").alias("__given"))
+        starts = starts.join(given, "book", "left").select(
+            "book", F.coalesce("__given", "start_seq").alias("start_seq"))
     starts = per_book(starts, "book-starts")
     gaps = _gap_starts(seqs).join(starts, "book") \
         .filter(F.col("seq_num") >= F.col("start_seq")) \

@@ -71,13 +71,20 @@ def exact_quantiles(long: DataFrame, key: str, value: str, qs: Sequence[float],
     window_rows = vals.join(F.broadcast(targets), key).filter(
         (F.col("__lo").isNull() | (F.col("__v") >= F.col("__lo")))
         & (F.col("__hi").isNull() | (F.col("__v") <= F.col("__hi"))))
-    ranked = window_rows.withColumn(
-        "__rank",
-        F.row_number().over(Window.partitionBy(key, "q").orderBy("__v")) - 1 + F.col("__offset"))
-    picked = ranked.filter((F.col("__rank") == F.col("__r0")) | (F.col("__rank") == F.col("__r1")))
-    out = picked.groupBy(key, "q").agg(
-        F.max(F.when(F.col("__rank") == F.col("__r0"), F.col("__v"))).alias("__x0"),
-        F.max(F.when(F.col("__rank") == F.col("__r1"), F.col("__v"))).alias("__x1"),
+    # Equal values are counted before they meet, so a value that fills most of a
+    # column is one row here.
+    values = window_rows.groupBy(key, "q", "__v").agg(
+        F.count(F.lit(1)).alias("__rows"),
+        *[F.first(c).alias(c) for c in ("__r0", "__r1", "__frac", "__offset")])
+    upto = F.sum("__rows").over(Window.partitionBy(key, "q").orderBy("__v")) + F.col("__offset")
+    ranked = values.withColumn("__upto", upto)
+
+    def holds(rank: str):
+        return (F.col(rank) < F.col("__upto")) & (F.col(rank) >= F.col("__upto") - F.col("__rows"))
+
+    out = ranked.groupBy(key, "q").agg(
+        F.max(F.when(holds("__r0"), F.col("__v"))).alias("__x0"),
+        F.max(F.when(holds("__r1"), F.col("__v"))).alias("__x1"),
         F.first("__frac").alias("__frac"))
     return out.select(key, "q", (F.col("__x0") + F.col("__frac") * (F.col("__x1") - F.col("__x0")))
                       .alias("quantile"))

@@ -16,6 +16,7 @@ from reelbook.session import run_dir
 from reelbook.sources import tables
 
 CHIPS_PER_DOLLAR = 10_000_000   # chips in one dollar
+CHIPS_PER_CENT_DIGITS = 5          # a cent is 10^5 chips
 AWARD_MULTIPLIER = 3            # an award pays three times the best free win
 CHIPS_TYPE = "decimal(38,5)"
 
@@ -52,7 +53,8 @@ def procedure_awards(spins: DataFrame, slice_seconds: int = runs.DEFAULT_SLICE_S
     """Best paid segment, tripled, with dollars rounded half up to cents."""
     best = runs.best_paid_segment(spins, slice_seconds, order)
     chips = _chips(F.col("best"))
-    dollars = F.round(chips / F.lit(CHIPS_PER_DOLLAR), 2).cast("decimal(38,2)")
+    # Rounded once, to whole cents of chips: a division would round before that.
+    dollars = (F.round(chips, -CHIPS_PER_CENT_DIGITS) / F.lit(CHIPS_PER_DOLLAR)).cast("decimal(38,2)")
     return best.select(F.col("id").alias("PlayerId"), chips.alias("ChipsAwarded"),
                        dollars.alias("DollarsAwarded"))
 
@@ -179,6 +181,26 @@ def query_free_spin_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     return sessions.select("id", "run_no", "start_time", "end_time", "spins", "total_win")
 
 
+def award_cost_by_day(spins: DataFrame) -> DataFrame:
+    """Per event date, what the scheduled awards would pay for the free runs ending that day.
+
+    Each player is paid for the best of those runs; dates on which none ends cost nothing.
+    """
+    sessions = runs.free_sessions(runs.sessionize(spins))
+    best = (sessions.groupBy("id", F.to_date("end_time").alias("event_date"))
+            .agg(F.max(F.coalesce("total_win", F.lit(0))).alias("best")))
+    paid = best.groupBy("event_date").agg(F.sum("best").alias("best"))
+    days = spins.select(F.to_date("event_time").alias("event_date")).filter("event_date IS NOT NULL").distinct()
+    chips = _chips(F.coalesce("best", F.lit(0)))
+    return days.join(paid, "event_date", "left").select(
+        "event_date", chips.alias("ChipsAwarded"),
+        (chips.cast("double") / F.lit(float(CHIPS_PER_DOLLAR))).alias("DollarsAwarded"))
+
+
+def query_award_cost_by_day(spark: SparkSession, base_dir: str) -> DataFrame:
+    return award_cost_by_day(tables.spin_history(spark, base_dir))
+
+
 def query_free_spin_awards_scheduled(spark: SparkSession, base_dir: str) -> DataFrame:
     """The daily run: pay the awards, write the CSV, hand back what was written."""
     out = run_dir(spark, "scheduled-awards")

@@ -195,6 +195,16 @@ def query_cohort_retention_arpi(spark: SparkSession, base_dir: str) -> DataFrame
     return cohort_retention_arpi(_logins(spark, base_dir))
 
 
+def revenue_by_file_date(logins: DataFrame) -> DataFrame:
+    """Per install day, the revenue that landed in each file date."""
+    return (logins.groupBy(F.to_date("install_date").alias("install_date"), "datafile_date")
+            .agg(F.coalesce(F.sum("revenue"), F.lit(0)).cast("decimal(38,6)").alias("revenue")))
+
+
+def query_cohort_revenue_by_file_date(spark: SparkSession, base_dir: str) -> DataFrame:
+    return revenue_by_file_date(_logins(spark, base_dir))
+
+
 def query_cohort_retention_arpi_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return cohort_retention_arpi_rows(_logins(spark, base_dir))
 

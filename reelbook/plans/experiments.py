@@ -61,13 +61,10 @@ def approx_quartiles(frame: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 def unique_players(frame: DataFrame) -> DataFrame:
     """Rows and distinct players overall (null group) and per non-null group."""
-    rolled = frame.rollup("group_name").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("player_id").alias("unique_players"),
-        F.grouping("group_name").alias("__all"))
-    return (rolled.filter((F.col("__all") == 1) | F.col("group_name").isNotNull())
-            .select(F.when(F.col("__all") == 0, F.col("group_name")).alias("group_name"),
-                    "rows", "unique_players"))
+    counts = (F.count(F.lit(1)).alias("rows"), F.count_distinct("player_id").alias("unique_players"))
+    groups = frame.filter(F.col("group_name").isNotNull()).groupBy("group_name").agg(*counts)
+    overall = frame.agg(*counts)  # one row also for an empty frame
+    return groups.unionByName(overall.withColumn("group_name", F.lit(None).cast("string")))
 
 
 def players_in_both_groups(frame: DataFrame) -> DataFrame:

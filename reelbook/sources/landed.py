@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.functions.json import clean_line, is_json_object
+from reelbook.functions.json import clean_line, has_json_key, is_json_object
 from reelbook.functions.times import datetime_text_seconds, is_datetime_text
 
 FILE_DATE_PATTERN = r"_(\d{8})\.[^./]*$"
@@ -65,9 +65,10 @@ SPIN_JSON_SCHEMA = (
     "device STRUCT<id: STRING, type: STRUCT<OS: STRING, Model: STRING>, platform: STRING>")
 
 
-def _key_present(text: Column, key: str) -> Column:
-    """The line names ``key`` as an object key (a quoted name followed by a colon)."""
-    return text.rlike(r'(?<!\\)"' + key + r'"\s*:')
+def _text_or_empty(value: Column, text: Column, path: str, key: str) -> Column:
+    """``value``, or empty text when the object at ``path`` has no ``key``; null stays null."""
+    return (F.when(value.isNotNull(), value)
+            .when(~has_json_key(F.get_json_object(text, path), key), F.lit("")))
 
 
 def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) -> DataFrame:
@@ -77,8 +78,7 @@ def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) ->
     is null for valid lines, else ``not_json``, ``missing_object`` or ``bad_time``.
     Each line is parsed once into the nested layout (a value of the wrong type
     becomes null on its own) plus once to confirm it is a single JSON object.
-    ``Model`` and ``platform`` are told absent from null by whether the line
-    names the key; only ``device.type`` and ``device`` carry those names.
+    ``Model`` and ``platform`` are empty text when absent from their own object.
     """
     processed_time = processed_time if processed_time is not None else F.localtimestamp()
     text = clean_line(F.col("line"))
@@ -104,10 +104,10 @@ def parse_spin_lines(lines: DataFrame, processed_time: Column | None = None) ->
         j.altId.socId.alias("altid_socid"),
         j.device.id.alias("device_id"),
         j.device.type.OS.alias("device_id_type_os"),
-        F.when(_key_present(F.col("__text"), "Model"), j.device.type.Model)
-        .otherwise(F.lit("")).alias("device_id_type_model"),
-        F.when(_key_present(F.col("__text"), "platform"), j.device.platform)
-        .otherwise(F.lit("")).alias("device_platform"),
+        _text_or_empty(j.device.type.Model, F.col("__text"), "$.device.type", "Model")
+        .alias("device_id_type_model"),
+        _text_or_empty(j.device.platform, F.col("__text"), "$.device", "platform")
+        .alias("device_platform"),
         "file_name", "line_no", "line", "reason")
 
 

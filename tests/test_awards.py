@@ -97,3 +97,28 @@ def test_awards_csv_round_trip(spark, sf0001, scratch_dir):
     assert lines[0] == "PlayerId,ChipsAwarded,DollarsAwarded"
     ids = [int(x.split(",")[0]) for x in lines[1:]]
     assert ids == sorted(ids)
+
+
+def test_procedure_dollars_round_once(spark):
+    """Made-up spins: an award just below half a cent pays nothing, half a cent pays one."""
+    rows = [(1, "16666.66666"), (2, "16666.66667")]
+    spins = spark.createDataFrame(
+        [row for i, win in rows for row in ((1, i, "2022-11-14 10:00:00", 0, win), (2, i, "2022-11-14 10:00:01", 5, "0"))],
+        "line_no long, id long, event_time string, play_bet long, play_win string").select(
+        "line_no", "id", F.col("event_time").cast("timestamp_ntz").alias("event_time"), "play_bet",
+        F.col("play_win").cast("decimal(20,5)").alias("play_win"))
+    paid = {r.PlayerId: (float(r.ChipsAwarded), float(r.DollarsAwarded)) for r in awards.procedure_awards(spins).collect()}
+    assert paid == {1: (49999.99998, 0.0), 2: (50000.00001, 0.01)}
+
+
+def test_award_cost_pays_each_player_once_a_day(spark, sf0001):
+    spins = tables.spin_history(spark, sf0001)
+    cost = {r.event_date: r.ChipsAwarded for r in awards.award_cost_by_day(spins).collect()}
+    best = {}
+    for s in runs.free_sessions(runs.sessionize(spins)).collect():
+        key = (s.end_time.date(), s.id)
+        best[key] = max(best.get(key, s.total_win), s.total_win)
+    want = {r.d: 0 for r in spins.select(F.to_date("event_time").alias("d")).distinct().collect()}
+    for (day, _), total in best.items():
+        want[day] += 3 * total
+    assert cost == want

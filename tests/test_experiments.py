@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -103,3 +104,15 @@ def test_summary_grain_sections_equal_separate_jobs(spark, request, folder):
     assert got.keys() == want.keys()
     for k, v in want.items():
         assert got[k] == (pytest.approx(v) if v is not None else None), k
+
+
+def test_quantiles_of_a_column_of_mostly_one_value(spark):
+    values = [0.0] * 900 + [float(x) for x in range(1, 101)]
+    frame = spark.createDataFrame([("spend", v) for v in values], "metric string, value double")
+    got = {r.q: r.quantile for r in exact_quantiles(frame, "metric", "value", [0.25, 0.5, 0.9, 0.95]).collect()}
+    assert got == {q: pytest.approx(float(np.quantile(values, q))) for q in got} and len(got) == 4
+
+
+def test_unique_players_of_an_empty_frame(spark):
+    empty = spark.createDataFrame([], "player_id long, group_name string")
+    assert [tuple(r) for r in experiments.unique_players(empty).collect()] == [(None, 0, 0)]

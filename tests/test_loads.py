@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
 from reelbook.plans import loads
+from reelbook.session import run_dir
 from reelbook.sources import landed, tables
 
 # Made-up landed lines for the tests; ids and devices are invented.
@@ -226,3 +227,41 @@ def test_file_of_only_invalid_lines_clears_its_date(spark, scratch_dir):
     q = spark.read.schema(landed.QUARANTINE_SCHEMA).parquet(quarantine)
     assert q.filter(F.col("datafile_date") == "20221114").count() == 0
     assert loads.read_stored(spark, loads.EVENTS, table).count() == 5
+
+
+def test_one_object_per_line_and_keys_of_their_own_object(spark):
+    """Made-up lines: text after the object, two objects, and a ``platform`` key elsewhere."""
+    body = ('{"id":1,"EvtDatetime":"2022-11-14 00:00:01","play":{"bet":1,"win":1,"platform":"x"},'
+            '"altId":{},"device":{"id":"d","type":{"OS":"a"}}}')
+    lines = spark.createDataFrame([("EventData/Events_20221114.jsn", i, t) for i, t in enumerate(
+        [body, body + " trailing", body + body, body + "," + body])], "file_name string, line_no long, line string")
+    got = {r.line_no: r for r in landed.parse_spin_lines(lines).collect()}
+    assert [got[i].reason for i in range(4)] == [None, "not_json", "not_json", "not_json"]
+    assert got[0].device_platform == "" and got[0].device_id_type_model == ""
+
+
+def test_range_without_files_and_empty_file(spark, sf0001, scratch_dir):
+    lines = tables.spin_lines(spark, sf0001)
+    places = f"{scratch_dir}/events", f"{scratch_dir}/rejected"
+    with pytest.warns(UserWarning, match="no file"):
+        report = loads.load_table(spark, loads.EVENTS, lines, *places)  # yesterday
+    assert [r.status for r in report.collect()] == ["missing"]
+    day = "20221115"
+    loads.load_table(spark, loads.EVENTS, lines, *places, day, day)
+    assert loads.read_stored(spark, loads.EVENTS, places[0]).count() > 0
+    report = loads.load_table(spark, loads.EVENTS, lines.limit(0), *places, day, day, file_dates=[day])
+    assert [(r.status, r.rows_loaded) for r in report.collect()] == [("loaded", 0)]
+    assert loads.read_stored(spark, loads.EVENTS, places[0]).count() == 0
+
+
+def test_export_players_into_a_schema(spark, sf0001):
+    lines = tables.login_lines(spark, sf0001)
+    target = run_dir(spark, "players-export")
+    start, end = loads.file_span(lines)
+    loads.load_table(spark, loads.PLAYERS, lines, f"{target}/players", f"{target}/rejected", start, end)
+    stored = loads.read_stored(spark, loads.PLAYERS, f"{target}/players")
+    url, props = "jdbc:derby:memory:players_schema;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    dates = [r[0] for r in stored.select("datafile_date").distinct().collect()]
+    for _ in range(2):  # a second export replaces the first
+        loads.export_jdbc(spark, loads.PLAYERS, stored, url, "app.logins", dates, props)
+    assert loads.read_jdbc(spark, url, "app.logins", props).count() == stored.count()

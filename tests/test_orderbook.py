@@ -219,3 +219,12 @@ def test_time_weighted_spread_matches_pandas(spark, sf0001):
                 t = stop
     want = [(b, v[0] / v[1], v[1]) for (b, m), v in rows.items() if v[1] > 0]
     assert_same_rows(got, want)
+
+
+def test_partial_start_seq_keeps_the_other_books(spark, sf0001):
+    events = book.normalize(tables.l3_events(spark, sf0001))
+    name, first = events.groupBy("book").agg(F.min("seq_num")).orderBy("book").first()
+    start = spark.createDataFrame([(name, first + 3)], "book string, start_seq long")
+    got, whole = book.resequence(events, start), book.resequence(events)
+    assert got.select("book").distinct().count() == whole.select("book").distinct().count()
+    assert got.count() == whole.count() - 3
