@@ -68,6 +68,26 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out.astype("<u2")
 
 
+def sketch(registers: np.ndarray) -> np.ndarray:
+    """The last four bits of every register, in eight 64-bit numbers."""
+    low = (registers & 15).astype(np.uint8)
+    return (low[::2] | (low[1::2] << 4)).view("<i8")
+
+
+def _bits_apart(percent: int):
+    """Whether two sketches, ``sketch`` and ``sketch_b``, may belong to linked texts.
+
+    An unequal register differs in two of its four bits on average. The limit lies five
+    standard deviations above what texts at the threshold show; sets with fewer shingles
+    than registers vary more.
+    """
+    apart = 1 - percent / 100
+    mean, deviation = 2 * REGISTERS * apart, np.sqrt(REGISTERS * (5 * apart - 4 * apart ** 2))
+    differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(8)), F.lit(0))
+    wider = F.sqrt(REGISTERS / F.least("n_shingles", "n_shingles_b", F.lit(REGISTERS)))
+    return differing <= mean + 5 * float(deviation) * wider
+
+
 def estimated_similarity(a: bytes, b: bytes) -> float:
     """Share of equal registers, less those that different texts have equal by chance."""
     x, y = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
@@ -86,12 +106,15 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             for text in batch["text"]:
                 found = shingles(text, width)
                 node = xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
-                rows.append((len(found), node, signature(found).tobytes() if len(found) else None))
-            out = pd.DataFrame(rows, columns=["n_shingles", "node", "registers"])
+                registers = signature(found) if len(found) else None
+                rows.append((len(found), node, *((registers.tobytes(), sketch(registers))
+                                                 if len(found) else (None, None))))
+            out = pd.DataFrame(rows, columns=["n_shingles", "node", "registers", "sketch"])
             yield pd.concat([batch[["doc", "version"]], out], axis=1)
 
     return (carried(docs).select("doc", F.xxhash64("text").alias("version"), "text")
-            .mapInPandas(run, "doc long, version long, n_shingles long, node binary, registers binary"))
+            .mapInPandas(run, "doc long, version long, n_shingles long, node binary, registers binary, "
+                  "sketch array<long>"))
 
 
 def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int,
@@ -144,8 +167,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     classes = materialize(
         rows.filter(F.col("node").isNotNull()).groupBy("node")
         .agg(F.min(F.struct("doc", "version")).alias("at"), F.min("doc").alias("least"),
-             F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"))
-        .select("node", "at.*", "least", "n_shingles", "registers"), "classes")
+             F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"),
+             F.first("sketch").alias("sketch"))
+        .select("node", "at.*", "least", "n_shingles", "registers", "sketch"), "classes")
     texts = carried(docs).select("doc", F.xxhash64("text").alias("version"), "text")
     buckets = ["band", "key"]
     bands = F.expr(f"""inline(transform(sequence(0, {REGISTERS // BAND - 1}), i -> struct(
@@ -163,9 +187,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                .withColumn("component", F.coalesce("component", "node")))
     mixed = (grouped.groupBy(*buckets).agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter(F.col("low") != F.col("high")).select(*buckets))
-    grouped = materialize(grouped.filter(F.col("node") != F.col("hub")).join(mixed, buckets), "grouped")
-    other = grouped.select(*buckets, F.col("node").alias("b"), F.col("component").alias("component_b"))
+    grouped = materialize(grouped.filter(F.col("node") != F.col("hub")).join(mixed, buckets).drop("hub")
+                          .join(classes.select("node", "n_shingles", "sketch"), "node"), "grouped")
+    other = grouped.select(*buckets, F.col("node").alias("b"),
+                           *[F.col(c).alias(f"{c}_b") for c in ("component", "n_shingles", "sketch")])
     pairs = (grouped.join(other, buckets).filter(F.col("component") < F.col("component_b"))
+             .filter((100 * F.col("n_shingles") >= percent * F.col("n_shingles_b"))
+                     & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles")) & _bits_apart(percent))
              .select(F.col("node").alias("a"), "b").distinct())
     more = materialize(_verified(pairs, classes, texts, width, percent), "links")
     found = (classes.select("node", "least")

@@ -52,9 +52,10 @@ def window_runs(hashes: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray
 def _runs(texts: DataFrame, window: int) -> DataFrame:
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for version, text in zip(batch["version"], batch["text"], strict=True):
-                start, count, key = window_runs(word_hashes(text.encode().split()), window)
-                yield pd.DataFrame({"version": version, "start": start, "count": count, "key": key})
+            found = [window_runs(word_hashes(t.encode().split()), window) for t in batch["text"]]
+            start, count, key = (np.concatenate(x) for x in zip(*found, strict=True))
+            versions = np.repeat(batch["version"].to_numpy(), [len(s) for s, _, _ in found])
+            yield pd.DataFrame({"version": versions, "start": start, "count": count, "key": key})
 
     return texts.mapInPandas(run, "version binary, start int, count int, key long")
 
@@ -92,12 +93,19 @@ def _index_shard(shard: pd.DataFrame, window: int) -> pd.DataFrame:
 
 
 def repeated_windows(texts: DataFrame, window: int) -> DataFrame:
-    """(version, starts): first words of the windows of distinct ``texts`` that occur again."""
+    """(version, starts): first words of the windows of ``texts`` that occur again.
+
+    Rows of one version are one text here.
+    """
     runs = materialize(_runs(texts, window), "runs")
-    again = runs.groupBy("key").agg(F.count("*").alias("n")).filter("n > 1").select("key")
+    place = F.xxhash64("version", "start")
+    again = (runs.groupBy("key").agg(F.min(place).alias("one"), F.max(place).alias("other"))
+             .filter("one != other").select("key"))
     marked = (runs.join(again, "key", "left_semi").groupBy("version")
-              .agg(F.collect_list(F.struct("start", "count", "key")).alias("runs")))
-    placed = materialize(_run_words(texts.join(marked, "version"), window), "run-words")
+              .agg(F.collect_set(F.struct("start", "count", "key")).alias("runs")))
+    once = (texts.join(marked, "version").groupBy("version")
+            .agg(F.first("text").alias("text"), F.first("runs").alias("runs")))
+    placed = materialize(_run_words(once, window), "run-words")
     distinct = materialize(placed.groupBy("digest").agg(
         F.first("key").alias("key"), F.first("count").alias("count"), F.first("words").alias("words"),
         F.count("*").alias("times")), "distinct-runs")
@@ -132,13 +140,8 @@ def drop_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     window lose nothing.
     """
     whole = carried(docs).withColumn("version", F.unhex(F.md5(F.col("text").cast("binary"))))
-    counts = whole.groupBy("version").agg(F.count("*").alias("copies"), F.min("doc").alias("doc"))
-    one = whole.select("version", "text").join(
-        counts.filter("copies > 1").select("version"), "version", "left_anti")
-    first = (whole.join(counts.filter("copies > 1").select("version"), "version", "left_semi")
-             .groupBy("version").agg(F.first("text").alias("text")))
-    starts = repeated_windows(one.union(first), window)
-    found = counts.filter("copies > 1").select("version", "copies").join(starts, "version", "full")
+    copied = whole.groupBy("version").agg(F.count("*").alias("copies")).filter("copies > 1")
+    found = copied.join(repeated_windows(whole.select("version", "text"), window), "version", "full")
 
     @F.pandas_udf("n_words long, n_removed long, kept string")
     def without(text: pd.Series, copies: pd.Series, starts: pd.Series) -> pd.DataFrame:
