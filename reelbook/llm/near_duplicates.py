@@ -8,7 +8,7 @@ by chance, which settles clearly different pairs. All others are compared on the
 shingle sets.
 
 Documents with the same set are one text class. Within a bucket every class is first
-compared with the smallest one only; then just those pairs are left whose classes are not
+compared with one of them only; then just those pairs are left whose classes are not
 yet in one group, so a large group of copies never expands into all its pairs.
 """
 
@@ -68,24 +68,20 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     return out.astype("<u2")
 
 
-def sketch(registers: np.ndarray) -> np.ndarray:
-    """The last four bits of every register, in eight 64-bit numbers."""
-    low = (registers & 15).astype(np.uint8)
-    return (low[::2] | (low[1::2] << 4)).view("<i8")
+def sketch(hashes: np.ndarray) -> np.ndarray:
+    """512 bits, in eight numbers: whether an odd number of shingles falls on each."""
+    odd = np.bincount((hashes & np.uint64(511)).astype(np.int64), minlength=512) & 1
+    return np.packbits(odd.astype(np.uint8)).view("<i8")
 
 
-def _bits_apart(percent: int):
-    """Whether two sketches, ``sketch`` and ``sketch_b``, may belong to linked texts.
+def _may_link(percent: int):
+    """False only where two sets, of ``sketch`` and ``sketch_b``, can't be similar enough.
 
-    An unequal register differs in two of its four bits on average. The limit lies five
-    standard deviations above what texts at the threshold show; sets with fewer shingles
-    than registers vary more.
+    Shared shingles cancel out, so each bit in which the sketches differ stands for at
+    least one shingle that only one set has; a link allows few of those.
     """
-    apart = 1 - percent / 100
-    mean, deviation = 2 * REGISTERS * apart, np.sqrt(REGISTERS * (5 * apart - 4 * apart ** 2))
     differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("sketch_b")[i])) for i in range(8)), F.lit(0))
-    wider = F.sqrt(REGISTERS / F.least("n_shingles", "n_shingles_b", F.lit(REGISTERS)))
-    return differing <= mean + 5 * float(deviation) * wider
+    return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("n_shingles_b"))
 
 
 def estimated_similarity(a: bytes, b: bytes) -> float:
@@ -106,9 +102,7 @@ def signatures(docs: DataFrame, width: int) -> DataFrame:
             for text in batch["text"]:
                 found = shingles(text, width)
                 node = xxhash.xxh3_128_digest(found.tobytes()) if len(found) else None
-                registers = signature(found) if len(found) else None
-                rows.append((len(found), node, *((registers.tobytes(), sketch(registers))
-                                                 if len(found) else (None, None))))
+                rows.append((len(found), node, signature(found).tobytes() if len(found) else None, sketch(found)))
             out = pd.DataFrame(rows, columns=["n_shingles", "node", "registers", "sketch"])
             yield pd.concat([batch[["doc", "version"]], out], axis=1)
 
@@ -175,8 +169,10 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     bands = F.expr(f"""inline(transform(sequence(0, {REGISTERS // BAND - 1}), i -> struct(
         i AS band, substring(registers, i * {2 * BAND} + 1, {2 * BAND}) AS key)))""")
     members = classes.select("node", bands)
-    hubs = (members.groupBy(*buckets).agg(F.min("node").alias("hub"), F.max("node").alias("other"))
-            .filter(F.col("hub") != F.col("other")).drop("other"))
+    # Each band has its own order, so a class meets other hubs in other bands and one that
+    # misses the first of them mostly joins its group through the next.
+    hubs = (members.groupBy(*buckets).agg(F.min_by("node", F.xxhash64("band", "node")).alias("hub"),
+                                          F.count("*").alias("size")).filter("size > 1").drop("size"))
     members = materialize(members.join(hubs, buckets), "members")
     stars = members.filter(F.col("node") != F.col("hub")).select(
         F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
@@ -193,7 +189,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
                            *[F.col(c).alias(f"{c}_b") for c in ("component", "n_shingles", "sketch")])
     pairs = (grouped.join(other, buckets).filter(F.col("component") < F.col("component_b"))
              .filter((100 * F.col("n_shingles") >= percent * F.col("n_shingles_b"))
-                     & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles")) & _bits_apart(percent))
+                     & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles")) & _may_link(percent))
              .select(F.col("node").alias("a"), "b").distinct())
     more = materialize(_verified(pairs, classes, texts, width, percent), "links")
     found = (classes.select("node", "least")
