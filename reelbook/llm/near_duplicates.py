@@ -84,6 +84,12 @@ def _may_link(percent: int):
     return (100 + percent) * differing <= (100 - percent) * (F.col("n_shingles") + F.col("n_shingles_b"))
 
 
+def _first_shared_band():
+    """Whether ``registers`` and ``registers_b`` are equal in no band before ``band``."""
+    return F.expr(f"""forall(sequence(0, {REGISTERS // BAND - 1}), i -> i >= band OR
+        substring(registers, i * {2 * BAND} + 1, {2 * BAND}) != substring(registers_b, i * {2 * BAND} + 1, {2 * BAND}))""")
+
+
 def estimated_similarity(a: bytes, b: bytes) -> float:
     """Share of equal registers, less those that different texts have equal by chance."""
     x, y = np.frombuffer(a, "<u2"), np.frombuffer(b, "<u2")
@@ -169,28 +175,34 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     bands = F.expr(f"""inline(transform(sequence(0, {REGISTERS // BAND - 1}), i -> struct(
         i AS band, substring(registers, i * {2 * BAND} + 1, {2 * BAND}) AS key)))""")
     members = classes.select("node", bands)
-    # Each band has its own order, so a class meets other hubs in other bands and one that
-    # misses the first of them mostly joins its group through the next.
-    hubs = (members.groupBy(*buckets).agg(F.min_by("node", F.xxhash64("band", "node")).alias("hub"),
-                                          F.count("*").alias("size")).filter("size > 1").drop("size"))
-    members = materialize(members.join(hubs, buckets), "members")
+    shared = members.groupBy(*buckets).agg(F.count("*").alias("size")).filter("size > 1")
+    members = materialize(members.join(shared, buckets), "members")
+    # In every second band the hub is the class that meets most others, so the text that many
+    # were copied from gathers them all. Elsewhere each band has its own order: a class meets
+    # other hubs there, and one that misses the first mostly joins its group through the next.
+    reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
+    hubs = members.join(reach, "node").groupBy(*buckets).agg(F.max_by("node", F.struct(
+        F.when(F.col("band") % 2 == 0, F.col("reach")).otherwise(0), F.xxhash64("band", "node"))).alias("hub"))
+    members = materialize(members.drop("size").join(hubs, buckets), "members")
     stars = members.filter(F.col("node") != F.col("hub")).select(
         F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
     links = materialize(_verified(stars, classes, texts, width, percent), "links")
 
-    # Pairs within a bucket whose classes are still in different groups.
+    # Pairs within a bucket whose classes are still in different groups, each from its first band.
     grouped = (members.join(connected_components(links), "node", "left")
                .withColumn("component", F.coalesce("component", "node")))
     mixed = (grouped.groupBy(*buckets).agg(F.min("component").alias("low"), F.max("component").alias("high"))
              .filter(F.col("low") != F.col("high")).select(*buckets))
+    compared = ["n_shingles", "sketch", "registers"]
     grouped = materialize(grouped.filter(F.col("node") != F.col("hub")).join(mixed, buckets).drop("hub")
-                          .join(classes.select("node", "n_shingles", "sketch"), "node"), "grouped")
+                          .join(classes.select("node", *compared), "node"), "grouped")
     other = grouped.select(*buckets, F.col("node").alias("b"),
-                           *[F.col(c).alias(f"{c}_b") for c in ("component", "n_shingles", "sketch")])
+                           *[F.col(c).alias(f"{c}_b") for c in ("component", *compared)])
     pairs = (grouped.join(other, buckets).filter(F.col("component") < F.col("component_b"))
              .filter((100 * F.col("n_shingles") >= percent * F.col("n_shingles_b"))
-                     & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles")) & _may_link(percent))
-             .select(F.col("node").alias("a"), "b").distinct())
+                     & (100 * F.col("n_shingles_b") >= percent * F.col("n_shingles")) & _may_link(percent)
+                     & _first_shared_band())
+             .select(F.col("node").alias("a"), "b"))
     more = materialize(_verified(pairs, classes, texts, width, percent), "links")
     found = (classes.select("node", "least")
              .join(connected_components(links.union(more)), "node", "left")
