@@ -25,7 +25,7 @@ from reelbook.session import materialize
 PAGE = 128
 FAN_OUT = 8
 SHARD_ROWS = 16_384
-BLOCK_QUERIES = 64
+BLOCK_QUERIES = 512  # a tree is sent once to each block
 SCALE = 256
 _EXACT = 2.0 ** 53
 
@@ -41,7 +41,7 @@ class Node:
 
 class MetricTree:
     def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
+        self.ids = ids
         squares = (vectors ** 2).sum(axis=1)
         self.length = float(squares.max())
         self.largest = float(np.abs(vectors).max())
@@ -68,7 +68,7 @@ class MetricTree:
         return node
 
     def _scores(self, rows: np.ndarray, query: np.ndarray) -> np.ndarray:
-        vectors = self.vectors[rows]
+        vectors = self.points[rows, :-1]
         if self.largest * np.abs(query).max() * len(query) < _EXACT:
             return (vectors @ query).astype(np.int64)
         q = [int(x) for x in query]
@@ -76,7 +76,8 @@ class MetricTree:
 
     def search(self, own: int, query: np.ndarray, k: int) -> list[tuple[int, int]]:
         """The k best (score, id) except ``own``; equal scores go to the smaller id."""
-        query = np.pad(query, (0, max(0, self.vectors.shape[1] - len(query))))[:self.vectors.shape[1]]
+        width = self.points.shape[1] - 1
+        query = np.pad(query, (0, max(0, width - len(query))))[:width]
         target = np.append(query, 0.0)
         reach = float(query @ query) + self.length  # squared distance = reach - 2 * score
         best: list[tuple[int, int]] = []  # heap with the worst first, as (score, -id)
