@@ -177,12 +177,11 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     members = classes.select("node", bands)
     shared = members.groupBy(*buckets).agg(F.count("*").alias("size")).filter("size > 1")
     members = materialize(members.join(shared, buckets), "members")
-    # In every second band the hub is the class that meets most others, so the text that many
-    # were copied from gathers them all. Elsewhere each band has its own order: a class meets
-    # other hubs there, and one that misses the first mostly joins its group through the next.
+    # A bucket's hub is the class that meets most others, in one order for all bands: the text
+    # that many were copied from gathers them all, and a class meets few different hubs.
     reach = members.groupBy("node").agg(F.sum("size").alias("reach"))
-    hubs = members.join(reach, "node").groupBy(*buckets).agg(F.max_by("node", F.struct(
-        F.when(F.col("band") % 2 == 0, F.col("reach")).otherwise(0), F.xxhash64("band", "node"))).alias("hub"))
+    hubs = (members.join(reach, "node").groupBy(*buckets)
+            .agg(F.max_by("node", F.struct("reach", "node")).alias("hub")))
     members = materialize(members.drop("size").join(hubs, buckets), "members")
     stars = members.filter(F.col("node") != F.col("hub")).select(
         F.col("hub").alias("a"), F.col("node").alias("b")).distinct()
