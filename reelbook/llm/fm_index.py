@@ -46,7 +46,7 @@ class FmIndex:
             after = np.zeros(size, np.int64)
             after[:max(0, size - known)] = rank[known:] + 1
             key = rank * (size + 2 + int(rank.max())) + after
-            order = np.argsort(key, kind="stable")
+            order = np.argsort(key)
             new = np.concatenate([[0], np.cumsum(np.diff(key[order]) != 0)])
             rank[order] = new
             known *= 2
@@ -63,15 +63,19 @@ class FmIndex:
         """Those of ``starts`` whose ``length`` numbers occur at least twice in the text.
 
         All are searched backwards together; one leaves as soon as its interval holds a
-        single suffix.
+        single suffix, and those that have matched the same numbers take the next step once.
         """
         symbol = self.text[starts + length - 1]
         low, high = self.first[symbol], self.first[symbol + 1]
+        alphabet = len(self.starts)
         for back in range(length - 2, -1, -1):
             stay = high - low >= 2
             starts, low, high = starts[stay], low[stay], high[stay]
-            symbol = self.text[starts + back]
+            steps, step = np.unique(low * alphabet + self.text[starts + back], return_inverse=True)
+            ends = np.empty(len(steps), np.int64)
+            ends[step] = high  # intervals of equally long matches don't overlap
+            lows, symbol = np.divmod(steps, alphabet)
             base = self.first[symbol] - self.starts[symbol]
-            low = base + self._descend(symbol, low)
-            high = base + self._descend(symbol, high)
+            low = (base + self._descend(symbol, lows))[step]
+            high = (base + self._descend(symbol, ends))[step]
         return starts[high - low >= 2]
