@@ -328,8 +328,11 @@ def final_orders(states: DataFrame) -> DataFrame:
 L1_HEADER = "time,bid_price,ask_price,bid_size,ask_size,seq_num"
 
 
-def l1_lines(quotes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """CSV text lines per book: the header as line 0, then quotes in seq order."""
+def l1_lines(quotes: DataFrame, books: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """CSV text lines per book: the header as line 0, then quotes in seq order.
+
+    Every book that ``books`` names gets its header, also one that never had a quote.
+    """
     numbered = running_aggregate(quotes, ["book"], ["pos"], block_bucket(F.col("pos"), block),
                                  {"line_no": ("sum", F.lit(1))})
     body = numbered.select(
@@ -338,7 +341,7 @@ def l1_lines(quotes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
                     plain_decimal(F.col("ask_price")), F.col("bid_size").cast("string"),
                     F.col("ask_size").cast("string"), F.col("seq_num").cast("string"))
         .alias("line"))
-    header = quotes.select("book").distinct().select(
+    header = books.select("book").filter(F.col("book").isNotNull()).distinct().select(
         "book", F.lit(0).cast("long").alias("line_no"), F.lit(L1_HEADER).alias("line"))
     return header.unionByName(body)
 

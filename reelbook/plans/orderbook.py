@@ -108,7 +108,8 @@ def query_order_final_state(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def query_l1_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write one L1 CSV per book below the shared folder and read the lines back."""
-    lines = book.l1_lines(l3_to_l1(_raw(spark, base_dir)))
+    events = _raw(spark, base_dir)
+    lines = book.l1_lines(l3_to_l1(events), events)
     out = run_dir(spark, "l1-csv")
     book.write_l1_csv(lines, out)
     return lines

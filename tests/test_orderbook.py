@@ -153,8 +153,9 @@ def test_sequence_audit_and_resequence(spark, odd):
 
 
 def test_l1_csv_lines(spark, sf0001, scratch_dir):
-    quotes = orderbook.l3_to_l1(tables.l3_events(spark, sf0001))
-    lines = book.l1_lines(quotes)
+    events = tables.l3_events(spark, sf0001)
+    quotes = orderbook.l3_to_l1(events)
+    lines = book.l1_lines(quotes, events)
     book.write_l1_csv(lines, f"{scratch_dir}/l1")
     rows = lines.orderBy("book", "line_no").collect()
     assert rows[0].line == book.L1_HEADER and rows[0].line_no == 0
@@ -167,6 +168,12 @@ def test_l1_csv_lines(spark, sf0001, scratch_dir):
     assert len(glob.glob(f"{scratch_dir}/l1/book=*/part-*")) == lines.select("book").distinct().count()
 
 
+def test_book_without_quotes_gets_a_header(spark, sf0001):
+    quotes = orderbook.l3_to_l1(tables.l3_events(spark, sf0001)).limit(0)
+    books = spark.createDataFrame([("QUIET",), ("QUIET",), (None,)], "book string")
+    assert [tuple(r) for r in book.l1_lines(quotes, books).collect()] == [("QUIET", 0, book.L1_HEADER)]
+
+
 def test_plain_decimal(spark):
     df = spark.createDataFrame([(400.25,), (10.0,), (1.0e7,), (3.0e-4,), (0.1,)], "x double")
     got = [r[0] for r in df.select(plain_decimal(F.col("x"))).collect()]
