@@ -3,8 +3,8 @@
 A book's events must be applied in sequence order, and one book can carry a
 large share of the feed, so nothing here groups a whole book into one task:
 
-* **resequencing** finds each book's first missing sequence number with an
-  equi-join of ``seq`` against ``seq + 1`` (keys spread over the whole range);
+* **resequencing** finds each book's first missing sequence number from the gaps
+  within and between blocks of numbers;
 * **order state** (price and remaining quantity after each event) comes from
   windows per ``(book, side, order_id)``, small groups, and yields the signed
   changes each event makes to price-level depth;
@@ -58,67 +58,63 @@ def normalize(raw: DataFrame) -> DataFrame:
         sum((F.coalesce(F.col(c), F.lit(0)) for c in qtys), F.lit(0)).cast("long").alias("qty"))
 
 
-def _gap_starts(seqs: DataFrame) -> DataFrame:
-    """Distinct ``(book, seq_num)`` whose successor ``seq_num + 1`` is absent."""
-    successors = seqs.select("book", (F.col("seq_num") - 1).alias("seq_num"))
-    return seqs.join(successors, ["book", "seq_num"], "left_anti")
+# Sequence numbers per block when looking for missing ones.
+SEQUENCE_BLOCK = 1 << 16
 
 
-# Largest per-book table sent to every task; the tables hold one row per book.
-BOOK_BROADCAST_ROWS = 1_000_000
+def sequence_blocks(events: DataFrame, start_seq: DataFrame | None = None,
+                    width: int = SEQUENCE_BLOCK) -> DataFrame:
+    """Per block of a book's sequence numbers: the book's start and first missing number.
 
-
-def per_book(table: DataFrame, name: str) -> DataFrame:
-    """Store a one-row-per-book table once and mark it for broadcast when small.
-
-    Events are joined to such tables on ``book`` alone, so without a broadcast a
-    busy book's events would meet in one task. The broadcast is used only when
-    the stored table has at most ``BOOK_BROADCAST_ROWS`` rows; beyond that the
-    join stays a shuffle join, which adaptive execution splits where skewed.
+    ``start_seq`` is an optional frame ``(book, start_seq)``; a book it does not name starts
+    at its smallest number. Missing numbers are found within blocks and between one block and
+    the next, so a book is never ordered as a whole. Columns ``book, block, start_seq,
+    first_missing``; ``first_missing`` is one past the last number when nothing is missing.
     """
-    stored = materialize(table, name)
-    return F.broadcast(stored) if stored.count() <= BOOK_BROADCAST_ROWS else stored
+    seq = F.col("seq_num")
+    following = F.lead("seq_num").over(Window.partitionBy("book", "block").orderBy("seq_num"))
+    gap = F.when(following > seq + 1, F.struct((seq + 1).alias("first"), (following - 1).alias("last")))
+    blocks = (events.filter(seq.isNotNull()).select("book", block_bucket(seq, width).alias("block"), "seq_num")
+              .withColumn("gap", gap).groupBy("book", "block")
+              .agg(F.min("seq_num").alias("low"), F.max("seq_num").alias("high"),
+                   F.collect_list("gap").alias("gaps")))
+    whole = Window.partitionBy("book")
+    blocks = blocks.select("*", F.min("low").over(whole).alias("start_seq"),
+                           (F.lag("high").over(whole.orderBy("block")) + 1).alias("expected"))
+    if start_seq is not None:
+        given = start_seq.select("book", F.col("start_seq").alias("__given"))
+        blocks = blocks.join(given, "book", "left").withColumn(
+            "start_seq", F.coalesce("__given", "start_seq"))
+    start = F.col("start_seq")
+    between = F.struct(F.coalesce("expected", start).alias("first"), (F.col("low") - 1).alias("last"))
+    missing = F.transform(
+        F.filter(F.concat("gaps", F.array(between)), lambda g: (g.first <= g.last) & (g.last >= start)),
+        lambda g: F.greatest(g.first, start))
+    blocks = blocks.select("book", "block", "high", "start_seq", F.array_min(missing).alias("missing"))
+    return blocks.select("book", "block", "start_seq", F.coalesce(
+        F.min("missing").over(whole), F.greatest(F.max("high").over(whole) + 1, start)).alias("first_missing"))
 
 
 def sequence_bounds(events: DataFrame, start_seq: DataFrame | None = None) -> DataFrame:
-    """Per book: start, first missing number at or after it, and applied count.
-
-    ``start_seq`` is an optional frame ``(book, start_seq)``; a book it does not
-    name starts at its smallest sequence number. Columns ``book, start_seq,
-    first_missing, applied``; ``first_missing`` is one past the last number when
-    nothing is missing.
-    """
-    seqs = events.select("book", "seq_num").distinct()
-    starts = seqs.groupBy("book").agg(F.min("seq_num").alias("start_seq"))
-    if start_seq is not None:
-        given = start_seq.select("book", F.col("start_seq").alias("__given"))
-        starts = starts.join(given, "book", "left").select(
-            "book", F.coalesce("__given", "start_seq").alias("start_seq"))
-    starts = per_book(starts, "book-starts")
-    gaps = _gap_starts(seqs).join(starts, "book") \
-        .filter(F.col("seq_num") >= F.col("start_seq")) \
-        .groupBy("book").agg((F.min("seq_num") + 1).alias("__after_gap"))
-    start_present = seqs.join(starts, "book").filter(F.col("seq_num") == F.col("start_seq")) \
-        .select("book", F.lit(True).alias("__has_start"))
-    bounds = starts.join(gaps, "book", "left").join(start_present, "book", "left")
-    first_missing = F.when(F.col("__has_start").isNull(), F.col("start_seq")) \
-        .otherwise(F.col("__after_gap"))
-    return bounds.select("book", "start_seq", first_missing.alias("first_missing"),
-                         (first_missing - F.col("start_seq")).alias("applied"))
+    """Per book: ``book, start_seq, first_missing, applied`` (the numbers between the two)."""
+    bounds = sequence_blocks(events, start_seq).groupBy("book").agg(
+        F.max("start_seq").alias("start_seq"), F.max("first_missing").alias("first_missing"))
+    return bounds.withColumn("applied", F.col("first_missing") - F.col("start_seq"))
 
 
 def resequence(events: DataFrame, start_seq: DataFrame | None = None) -> DataFrame:
     """Events of each book's gap-free run from its start, one per sequence number.
 
     Adds ``pos`` (``seq_num - start_seq``, dense from 0) and ``book_events`` (the
-    book's applied count).
+    book's applied count). Events meet their book's bounds block by block, so a busy
+    book is spread over many tasks.
     """
-    unique = events.dropDuplicates(["book", "seq_num"])
-    bounds = per_book(sequence_bounds(unique, start_seq), "book-bounds")
-    kept = unique.join(bounds, "book").filter(
+    blocked = events.withColumn("block", block_bucket(F.col("seq_num"), SEQUENCE_BLOCK))
+    kept = blocked.join(sequence_blocks(events, start_seq), ["book", "block"]).filter(
         (F.col("seq_num") >= F.col("start_seq")) & (F.col("seq_num") < F.col("first_missing")))
-    return kept.select(*EVENT_COLUMNS, (F.col("seq_num") - F.col("start_seq")).alias("pos"),
-                       F.col("applied").alias("book_events"))
+    return kept.dropDuplicates(["book", "block", "seq_num"]).select(
+        *EVENT_COLUMNS, (F.col("seq_num") - F.col("start_seq")).alias("pos"),
+        (F.col("first_missing") - F.col("start_seq")).alias("book_events"))
 
 
 def sequence_audit(events: DataFrame) -> DataFrame:
@@ -183,18 +179,18 @@ def order_states(applied: DataFrame, skip_unknown: bool = False) -> DataFrame:
 
 def level_changes(states: DataFrame) -> DataFrame:
     """Signed depth changes of each event, netted per price: ``book, seq_num, pos,
-    side, price, delta``; events that change nothing give no row."""
+    side, price, book_events, delta``; events that change nothing give no row."""
     removal = F.when(F.col("prev_exists") & F.col("op").isin("ADD", "UPDATE", "DELETE"),
                      F.struct(F.col("prev_price").alias("p"), (-F.col("prev_qty")).alias("d")))
     addition = F.when(F.col("op").isin("ADD", "UPDATE"),
                       F.struct(F.col("price").alias("p"), F.col("qty").alias("d")))
     fill = F.when((F.col("op") == "TRADE") & F.col("prev_exists"),
                   F.struct(F.col("price").alias("p"), (-F.col("qty")).alias("d")))
-    parts = states.select("book", "seq_num", "pos", "side",
+    parts = states.select("book", "seq_num", "pos", "side", "book_events",
                           F.explode(F.array(removal, addition, fill)).alias("__c"))
     parts = parts.filter(F.col("__c").isNotNull())
     netted = parts.groupBy("book", "seq_num", "pos", "side", F.col("__c.p").alias("price")) \
-        .agg(F.sum("__c.d").alias("delta"))
+        .agg(F.max("book_events").alias("book_events"), F.sum("__c.d").alias("delta"))
     return netted.filter(F.col("delta") != 0)
 
 
@@ -235,8 +231,10 @@ def best_quotes(intervals: DataFrame, books: DataFrame, top_level: int,
     null for an empty side.
     """
     b = fanout
-    lv = F.explode(F.sequence(F.lit(0), F.lit(top_level))).alias("k")
-    iv = intervals.select("*", lv)
+    # A block is never longer than the interval it is cut from.
+    levels = F.filter(F.sequence(F.lit(0), F.lit(top_level)),
+                      lambda k: F.pow(F.lit(float(b)), k) <= F.col("hi") - F.col("lo"))
+    iv = intervals.select("*", F.explode(levels).alias("k"))
     size = F.pow(F.lit(float(b)), F.col("k")).cast("long")
     parent = size * b
     jlo = F.floor((F.col("lo") + size - 1) / size).cast("long")
@@ -258,7 +256,7 @@ def best_quotes(intervals: DataFrame, books: DataFrame, top_level: int,
     quote = F.struct(F.col("price"), F.col("depth"))
     per_block = materialize(blocks.groupBy("book", "k", "j").agg(
         F.max(F.when(F.col("side") == BUY, quote)).alias("m_bid"),
-        F.min(F.when(F.col("side") == SELL, quote)).alias("m_ask")))
+        F.min(F.when(F.col("side") == SELL, quote)).alias("m_ask")), "best-per-block", ("k",))
 
     # Top level: one block per book, covering every position.
     top = books.select("book", F.lit(0).cast("long").alias("j"), "book_events")

@@ -12,14 +12,15 @@ third of all rows), so every ordered computation here runs in two levels:
    slice, stitches the slices back together, and a join on ``(key, bucket)`` hands
    the offsets to the rows.
 
-The big side is shuffled once by ``(key, bucket)``; the summary side is tiny and
-both branches reuse the same exchange. Results equal the single-window form for
-any bucket width, which the tests check with widths that split every key.
+The rows are shuffled by ``(key, bucket)``, and once more with only the columns that
+the summaries need; there are as many summaries as slices that hold rows. Results
+equal the single-window form for any bucket width, which the tests check with widths
+that split every key.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -58,8 +59,6 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     for name, (_, expr) in aggs.items():
         staged = staged.withColumn(f"__v_{name}", expr)
 
-    # The slice scan and the slice totals read the same shuffle of ``staged``
-    # by (keys, bucket), so the input is computed once.
     local = Window.partitionBy(*keys, b).orderBy(*_order_cols(order, descending))
     local = local.rowsBetween(Window.unboundedPreceding, 0 if inclusive else -1)
     scanned = staged
@@ -90,6 +89,41 @@ def running_aggregate(df: DataFrame, keys: Sequence[str], order: Sequence[str],
     return out.drop(*helpers)
 
 
+def number_runs(df: DataFrame, keys: Sequence[str], order: Sequence[str], bucket: str,
+                cols: Sequence[str], breaks: Callable[[Column, Column], Column],
+                name: str) -> DataFrame:
+    """Number each key's runs from 1, in ``order``, as column ``name``.
+
+    A key's first row starts a run, and so does every row for which ``breaks(previous,
+    current)`` is true; both are structs of ``cols``. A slice's summary holds its first and
+    last row and the runs that start after its first row, so slices are stitched in one step.
+    """
+    keys, values = list(keys), F.struct(*cols)
+    local = Window.partitionBy(*keys, bucket).orderBy(*order)
+    previous = F.lag(values).over(local)
+    starts = F.when(previous.isNotNull(), breaks(previous, values).cast("long"))
+    scanned = df.withColumn("__start", F.coalesce(starts, F.lit(0)))
+    scanned = scanned.withColumn("__inner", F.sum("__start").over(
+        local.rowsBetween(Window.unboundedPreceding, 0)))
+
+    row = F.struct(*order, values.alias("values"))
+    summary = scanned.groupBy(*keys, bucket).agg(
+        F.min(row).alias("__first"), F.max(row).alias("__last"), F.sum("__start").alias("__runs"))
+    by_bucket = Window.partitionBy(*keys).orderBy(bucket)
+    before = F.lag("__last.values").over(by_bucket)
+    opens = F.when(before.isNull(), 1).otherwise(
+        F.coalesce(breaks(before, F.col("__first.values")).cast("long"), F.lit(0)))
+    summary = summary.withColumn("__opens", opens)
+    earlier = F.sum(F.col("__opens") + F.col("__runs")).over(
+        by_bucket.rowsBetween(Window.unboundedPreceding, -1))
+    summary = summary.select(*keys, bucket, (F.coalesce(earlier, F.lit(0)) + F.col("__opens"))
+                             .alias("__offset"))
+    # A slice without a key or time finds no summary and counts from 1.
+    return (scanned.join(summary, [*keys, bucket], "left")
+            .withColumn(name, F.col("__inner") + F.coalesce("__offset", F.lit(1)))
+            .drop("__start", "__inner", "__offset"))
+
+
 def neighbor_values(df: DataFrame, keys: Sequence[str], order: Sequence[str],
                     bucket: Column | str, cols: Sequence[str], direction: str = "previous",
                     prefix: str | None = None) -> DataFrame:

@@ -8,12 +8,12 @@ done per ``(player, time slice)`` and stitched with small per-slice summaries
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import block_bucket
 from reelbook.functions.times import time_bucket
-from reelbook.operators.ordered import neighbor_values, running_aggregate
+from reelbook.operators.ordered import number_runs, running_aggregate
 
 SPIN_ORDER = ("event_time", "line_no")
 # Width of the time slices a player's history is cut into. A slice is one task's
@@ -29,19 +29,19 @@ def _slice(spins: DataFrame, slice_seconds: int) -> DataFrame:
     return spins.withColumn("__slice", time_bucket(F.col("event_time"), slice_seconds))
 
 
+def _bet_changes(previous: Column, current: Column) -> Column:
+    """Whether two neighbouring spins have different bets; an unknown bet differs from all."""
+    return F.coalesce(previous.play_bet != current.play_bet, F.lit(True))
+
+
 def sessionize(spins: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) -> DataFrame:
     """Number each player's runs of equal bets in (event_time, line_no) order.
 
     A row starts a run when it is the player's first, when its bet is null, when
     the previous bet is null, or when the bets differ. ``run_no`` starts at 1.
     """
-    sliced = _slice(spins, slice_seconds)
-    with_prev = neighbor_values(sliced, ["id"], SPIN_ORDER, "__slice", ["play_bet"])
-    bet, prev = F.col("play_bet"), F.col("prev_play_bet")
-    starts = (~F.col("prev_exists") | bet.isNull() | prev.isNull() | (bet != prev))
-    flagged = with_prev.withColumn("__start", starts.cast("long"))
-    numbered = running_aggregate(flagged, ["id"], SPIN_ORDER, "__slice",
-                                 {"run_no": ("sum", F.col("__start"))})
+    numbered = number_runs(_slice(spins, slice_seconds), ["id"], SPIN_ORDER, "__slice",
+                           ["play_bet"], _bet_changes, "run_no")
     return numbered.select(*spins.columns, F.col("run_no").cast("long").alias("run_no"))
 
 
@@ -91,12 +91,10 @@ def best_free_run_file_order(spins: DataFrame, block_rows: int = DEFAULT_FILE_BL
     summary row per block meets in a single task.
     """
     blocked = spins.withColumn("__block", block_bucket(F.col("line_no"), block_rows))
-    with_prev = neighbor_values(blocked, [], ["line_no"], "__block", ["id", "play_bet"])
-    bet, prev = F.col("play_bet"), F.col("prev_play_bet")
-    starts = (~F.col("prev_exists") | (F.col("id") != F.col("prev_id"))
-              | bet.isNull() | prev.isNull() | (bet != prev))
-    numbered = running_aggregate(with_prev.withColumn("__start", starts.cast("long")),
-                                 [], ["line_no"], "__block", {"run": ("sum", F.col("__start"))})
+    numbered = number_runs(
+        blocked, [], ["line_no"], "__block", ["id", "play_bet"],
+        lambda previous, current: ((previous.id != current.id) | _bet_changes(previous, current)),
+        "run")
     totals = (numbered.filter(F.col("play_bet") == 0)
               .groupBy("run", "id")
               .agg(F.coalesce(F.sum("play_win"), F.lit(0)).alias("total")))

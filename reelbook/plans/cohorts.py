@@ -4,9 +4,10 @@ A cohort is an install day ``d``; a unit is a distinct ``(player, d)`` pair.
 Day-``n`` activity asks whether the player logged in on day ``d + n``; day-``m``
 spend sums the revenue of all the player's logins between ``d`` and ``d + m``.
 
-Everything is built from two small per-player tables joined on equal keys:
-``units`` (one row per player and install day) and ``daily`` (one row per
-player and login day, with its rows and revenue). Window conditions become a
+The logins are read and parsed once, into ``login_days`` (one row per player,
+install day and login day). Two small tables come from it and are joined on
+equal keys: ``units`` (one row per player and install day) and ``daily`` (one row
+per player and login day, with its rows and revenue). Window conditions become a
 fixed fan-out of each unit over the ``m + 1`` days it looks at, so no join
 compares ranges and no player's history meets in one task.
 """
@@ -20,7 +21,7 @@ from pyspark.sql import functions as F
 
 from reelbook.functions.numbers import percent_half_up
 from reelbook.plans import loads
-from reelbook.session import run_dir
+from reelbook.session import materialize, run_dir
 from reelbook.sources import landed, tables
 
 MONEY = "decimal(38,6)"
@@ -56,16 +57,27 @@ def _days(logins: DataFrame) -> DataFrame:
                          F.to_date("login_date").alias("login_day"), "revenue")
 
 
-def units(logins: DataFrame) -> DataFrame:
-    """One row per (player, install day) with the login rows carrying it."""
-    return _days(logins).groupBy("id", "install_day").agg(F.count(F.lit(1)).alias("logins"))
+def login_days(logins: DataFrame) -> DataFrame:
+    """One row per (player, install day, login day): login rows and revenue (nulls as 0).
+
+    Stored, since every cohort job reads it more than once.
+    """
+    return materialize(
+        _days(logins).groupBy("id", "install_day", "login_day")
+        .agg(F.count(F.lit(1)).alias("day_rows"),
+             F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("day_revenue")), "login-days")
+
+
+def units(days: DataFrame) -> DataFrame:
+    """One row per (player, install day) of ``login_days`` with the login rows carrying it."""
+    return days.groupBy("id", "install_day").agg(F.sum("day_rows").alias("logins"))
 
 
-def daily(logins: DataFrame, key: Callable[[Column], Column] = calendar_key) -> DataFrame:
-    """One row per (player, login day key): login rows and revenue (nulls as 0)."""
-    return (_days(logins).groupBy("id", key(F.col("login_day")).alias("day_key"))
-            .agg(F.count(F.lit(1)).alias("day_rows"),
-                 F.coalesce(F.sum("revenue"), F.lit(0)).cast(MONEY).alias("day_revenue")))
+def daily(days: DataFrame, key: Callable[[Column], Column] = calendar_key) -> DataFrame:
+    """One row per (player, login day key) of ``login_days``: login rows and revenue."""
+    return (days.groupBy("id", key(F.col("login_day")).alias("day_key"))
+            .agg(F.sum("day_rows").alias("day_rows"),
+                 F.sum("day_revenue").cast(MONEY).alias("day_revenue")))
 
 
 def player_facts(logins: DataFrame, n: int = 3, m: int = 7,
@@ -75,8 +87,9 @@ def player_facts(logins: DataFrame, n: int = 3, m: int = 7,
 
     Columns ``id, install_day, logins, rows_dn, spend_dm``.
     """
-    u = units(logins).withColumn("__d", key(F.col("install_day")))
-    per_day = daily(logins, key)
+    days = login_days(logins)
+    u = units(days).withColumn("__d", key(F.col("install_day")))
+    per_day = daily(days, key)
     reach = u.select("id", "install_day", "__d",
                      F.explode(F.sequence(F.lit(0), F.lit(max(n, m)))).alias("__k"))
     reach = reach.select("id", "install_day", "__k",
@@ -142,8 +155,9 @@ def cohort_facts(logins: DataFrame, n: int = 3, m: int = 7) -> DataFrame:
 
 def retention_curve(logins: DataFrame, days: int = 30) -> DataFrame:
     """Share of each cohort logging in on exactly day 1..``days`` after install."""
-    u = units(logins)
-    present = _days(logins).select("id", F.col("login_day").alias("day_key")).distinct()
+    stored = login_days(logins)
+    u = units(stored)
+    present = stored.select("id", F.col("login_day").alias("day_key")).distinct()
     reach = u.select("id", "install_day",
                      F.explode(F.sequence(F.lit(1), F.lit(days))).alias("day_n"))
     reach = reach.withColumn("day_key", F.date_add("install_day", F.col("day_n")))
@@ -161,8 +175,9 @@ def retention_curve(logins: DataFrame, days: int = 30) -> DataFrame:
 
 def arpi_curve(logins: DataFrame, days: int = 30) -> DataFrame:
     """Cumulative revenue per install on day 0..``days`` of each cohort."""
-    u = units(logins)
-    per_day = daily(logins)
+    stored = login_days(logins)
+    u = units(stored)
+    per_day = daily(stored)
     reach = u.select("id", "install_day",
                      F.explode(F.sequence(F.lit(0), F.lit(days))).alias("day_n"))
     reach = reach.withColumn("day_key", F.date_add("install_day", F.col("day_n")))

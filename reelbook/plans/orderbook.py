@@ -36,8 +36,7 @@ def build(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_
     applied = materialize(book.resequence(book.normalize(raw), start_seq))
     states = book.order_states(applied, skip_unknown)
     changes = book.level_changes(states)
-    books = book.per_book(applied.select("book", "book_events").distinct(), "book-sizes")
-    history = book.depth_history(changes, block).join(books, "book")
+    history = book.depth_history(changes, block)
     return BookViews(applied, states, changes, history)
 
 

@@ -1,12 +1,12 @@
-"""Per-book streaming state: a reorder buffer and, optionally, the book itself.
+"""Per-book streaming state: a reorder buffer and the book itself.
 
 Used with ``groupBy("book").applyInPandasWithState``: each micro-batch hands a
 book's newly arrived events to :func:`step`, which
 
 1. drops repeats and numbers already released,
 2. holds early events until every number from the start has arrived,
-3. releases the consecutive run and (for L1) applies it to the book, emitting a
-   quote whenever the two-sided quote changes.
+3. applies the consecutive run to the book, emitting a quote whenever the
+   two-sided quote changes.
 
 The state keeps only what the next batch needs: the next number, the held
 events, the resting orders and non-empty levels, and the last emitted quote,
@@ -23,12 +23,6 @@ import pandas as pd
 from pyspark.sql.types import (ArrayType, BooleanType, DoubleType, LongType, StringType,
                                StructField, StructType, TimestampType)
 
-EVENT_SCHEMA = StructType([
-    StructField("book", StringType()), StructField("seq_num", LongType()),
-    StructField("op", StringType()), StructField("order_id", StringType()),
-    StructField("side", StringType()), StructField("time", TimestampType()),
-    StructField("price", DoubleType()), StructField("qty", LongType())])
-
 QUOTE_SCHEMA = StructType([
     StructField("book", StringType()), StructField("time", TimestampType()),
     StructField("bid_price", DoubleType()), StructField("ask_price", DoubleType()),
@@ -140,9 +134,12 @@ def _timestamp(us: int):
     return pd.Timestamp(int(us) * 1000)
 
 
-def step(key, batches, state, emit_quotes: bool, skip_unknown: bool = False,
-         held_cap: int = DEFAULT_HELD_CAP):
-    """One micro-batch of one book (the ``applyInPandasWithState`` function)."""
+def step(key, batches, state, skip_unknown: bool = False, held_cap: int = DEFAULT_HELD_CAP):
+    """One micro-batch of one book (the ``applyInPandasWithState`` function).
+
+    The book starts at the ``start_seq`` its events carry, or where that is null at the
+    smallest number of its first micro-batch.
+    """
     book_name = key[0]
     arrived = pd.concat(list(batches), ignore_index=True)
     if state.exists:
@@ -155,7 +152,8 @@ def step(key, batches, state, emit_quotes: bool, skip_unknown: bool = False,
         held = {c: [] for c in _HELD}
         rest = [[], [], [], [], [], [], [], None]
     if not started and len(arrived):
-        next_seq, started = int(arrived["seq_num"].min()), True
+        given = arrived["start_seq"].iloc[0]
+        next_seq, started = int(arrived["seq_num"].min() if pd.isna(given) else given), True
 
     pending = {int(seq): tuple(held[c][i] for c in _HELD)
                for i, seq in enumerate(held["seq_num"])}
@@ -165,15 +163,12 @@ def step(key, batches, state, emit_quotes: bool, skip_unknown: bool = False,
             pending[seq] = (seq, row.op, row.order_id, row.side, _micros(row.time),
                             float(row.price), int(row.qty))
 
-    book = Book.from_state(*rest[:7]) if emit_quotes else None
+    book = Book.from_state(*rest[:7])
     last_quote = tuple(rest[7]) if rest[7] else None
-    released, quotes = [], []
+    quotes = []
     while next_seq in pending:
         seq, op, oid, side, t_us, price, qty = pending.pop(next_seq)
         next_seq += 1
-        if not emit_quotes:
-            released.append((book_name, seq, op, oid, side, _timestamp(t_us), price, qty))
-            continue
         try:
             book.apply(op, oid, side, price, qty, skip_unknown)
         except UnknownOrder as err:
@@ -191,10 +186,6 @@ def step(key, batches, state, emit_quotes: bool, skip_unknown: bool = False,
 
     ordered = [pending[k] for k in sorted(pending)]
     held = [[r[i] for r in ordered] for i in range(len(_HELD))]
-    book_state = book.to_state() if emit_quotes else [[], [], [], [], [], [], []]
-    state.update(tuple([started, next_seq] + held + book_state
+    state.update(tuple([started, next_seq] + held + book.to_state()
                        + [list(last_quote) if last_quote else None]))
-    if emit_quotes:
-        yield pd.DataFrame(quotes, columns=QUOTE_SCHEMA.fieldNames())
-    else:
-        yield pd.DataFrame(released, columns=EVENT_SCHEMA.fieldNames())
+    yield pd.DataFrame(quotes, columns=QUOTE_SCHEMA.fieldNames())
