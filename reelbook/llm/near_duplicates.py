@@ -52,7 +52,11 @@ def shingles(text: str, width: int) -> np.ndarray:
 
 
 def signature(hashes: np.ndarray) -> np.ndarray:
-    """128 registers of 16 bits. Empty ones copy a filled one, chosen alike in every document."""
+    """128 registers of 16 bits. Empty ones copy a filled one, chosen alike in every document.
+
+    Filled ones stay as they are, so they also line up with those of a document that has
+    other empty registers or none.
+    """
     bits = np.uint64(64 - REGISTERS.bit_length() + 1)
     register = (hashes >> bits).astype(np.int64)
     first = np.flatnonzero(np.diff(register, prepend=-1))  # sorted: the smallest of its register
@@ -64,7 +68,7 @@ def signature(hashes: np.ndarray) -> np.ndarray:
     out[register[first]] = packed
     if len(first) < REGISTERS:
         donor = _DONORS[np.arange(REGISTERS), (out >= 0)[_DONORS].argmax(axis=1)]
-        out = out[donor]
+        out = np.where(out >= 0, out, out[donor])
     return out.astype("<u2")
 
 

@@ -156,6 +156,20 @@ def test_near_duplicates_match_all_pairs(docs):
     assert rows_of(near_duplicates.near_duplicates(docs, width, percent).drop("version")) == want
 
 
+def test_near_copies_of_middle_length_are_found(spark):
+    """At these lengths often only one of two copies has a shingle for every register."""
+    rng = random.Random(11)
+    rows = []
+    for i in range(0, 300, 2):
+        words = [f"w{rng.randrange(10**6)}" for _ in range(rng.randint(500, 1000))]
+        copy = list(words)
+        for k in range(13, len(words) - 13, 28):  # each changes three shingles: over 80 % stay shared
+            copy[k] = "other"
+        rows += [(i, " ".join(words)), (i + 1, " ".join(copy))]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80)
+    assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert dict(map(tuple, connected_components(links).collect())) == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
