@@ -145,8 +145,9 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int
 
     side = lambda s: classes.select(F.col("node").alias(s), F.struct(
         "doc", "version", "n_shingles", "registers").alias(f"of_{s}"))
-    text = lambda s: texts.select(F.col("doc").alias(f"doc_{s}"), F.col("version").alias(f"version_{s}"),
-                                  F.col("text").alias(f"text_{s}"))
+    text = lambda s: texts.select("doc", "version", F.col("text").alias(f"text_{s}"))
+    same = lambda s: (F.col(f"doc_{s}").eqNullSafe(F.col("doc"))
+                      & (F.col(f"version_{s}") == F.col("version")))
     likely = (pairs.join(side("b"), "b").join(side("a"), "a")
               .filter(100 * F.least("of_a.n_shingles", "of_b.n_shingles")
                       >= percent * F.greatest("of_a.n_shingles", "of_b.n_shingles"))
@@ -154,7 +155,7 @@ def _verified(pairs: DataFrame, classes: DataFrame, texts: DataFrame, width: int
                                F.least("of_a.n_shingles", "of_b.n_shingles")))
               .select("a", "b", *[F.col(f"of_{s}.{c}").alias(f"{c}_{s}")
                                   for s in "ab" for c in ("doc", "version")]))
-    return (likely.join(text("b"), ["doc_b", "version_b"]).join(text("a"), ["doc_a", "version_a"])
+    return (likely.join(text("b"), same("b")).drop("doc", "version").join(text("a"), same("a"))
             .filter(linked("text_a", "text_b")).select("a", "b"))
 
 
@@ -170,11 +171,13 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     rows = materialize(signatures(docs, width), "signatures")
     classes = materialize(
         rows.filter(F.col("node").isNotNull()).groupBy("node")
-        .agg(F.min(F.struct("doc", "version")).alias("at"), F.min("doc").alias("least"),
+        .agg(F.min(F.struct(F.isnull("doc"), "doc", "version")).alias("at"), F.min("doc").alias("least"),
              F.first("n_shingles").alias("n_shingles"), F.first("registers").alias("registers"),
              F.first("sketch").alias("sketch"))
-        .select("node", "at.*", "least", "n_shingles", "registers", "sketch"), "classes")
+        .select("node", "at.doc", "at.version", "least", "n_shingles", "registers", "sketch"), "classes")
     texts = carried(docs).select("doc", F.xxhash64("text").alias("version"), "text")
+    # Rows without an id are told apart by their text alone, so each text is there once.
+    texts = texts.filter("doc IS NOT NULL").union(texts.filter("doc IS NULL").dropDuplicates(["version"]))
     buckets = ["band", "key"]
     bands = F.expr(f"""inline(transform(sequence(0, {REGISTERS // BAND - 1}), i -> struct(
         i AS band, substring(registers, i * {2 * BAND} + 1, {2 * BAND}) AS key)))""")

@@ -170,6 +170,18 @@ def test_near_copies_of_middle_length_are_found(spark):
     assert {r.doc_id: r.component_id for r in found.collect()} == {i: i - i % 2 for i, _ in rows}
 
 
+def test_rows_without_an_id_link_their_near_copies(spark):
+    words = [f"w{k}" for k in range(200)]
+    first, second, third = (" ".join("other" if k % 10 == 5 and k < end else w for k, w in enumerate(words))
+                            for end in (0, 60, 120))  # only neighbours are 80 % similar
+    apart = " ".join(reversed(words))
+    near = apart.replace("w100 ", "other ")
+    rows = [(0, first), (None, second), (None, second), (2, third), (3, apart), (None, near), (4, near)]
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), 3, 80)
+    assert rows_of(found.select("doc_id", "component_id", "kept")) == collections.Counter(
+        [(0, 0, True), (None, 0, False), (None, 0, False), (2, 0, False), (3, 3, True), (None, 3, False), (4, 3, False)])
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(40)] + [(100, 101)], "a long, b long")
     assert dict(map(tuple, connected_components(links).collect())) == {**dict.fromkeys(range(41), 0), 100: 100, 101: 100}
