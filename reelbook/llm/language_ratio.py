@@ -1,10 +1,9 @@
 """Quality rules: word statistics, then how much a text reads like the trusted part of the corpus.
 
-Two multinomials over hashed words and word pairs are counted over all documents: one of
-the whole corpus and one of its trusted part, the documents without repetition, repeated
-lines or more than stray symbols. A document's score is the mean, over its words and
-pairs, of the log of their ratio; below the threshold it is dropped. Everything runs in
-Spark's own expressions.
+Two multinomials over hashed words are counted over all documents: one of the whole corpus
+and one of its trusted part, the documents without repetition, repeated lines or more than
+stray symbols. A document's score is the mean, over its words, of the log of their ratio;
+below the threshold it is dropped. Everything runs in Spark's own expressions.
 """
 
 from __future__ import annotations
