@@ -16,10 +16,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from reelbook.llm.corpus import carried, table
+from reelbook.llm.corpus import carried
 
 SHORTEST_RUN = 6     # words
 FEWEST_PERIODS = 4   # the proof that a series of successors is a whole run needs three
@@ -134,7 +134,3 @@ def run_digests(docs: DataFrame) -> DataFrame:
         F.floor(F.lit(1000) * F.col("best.length") / period).alias("exponent_milli"),
         F.sha2(lines.cast("binary"), 256).alias("runs_sha256"),
         F.sha2(F.col("collapsed").cast("binary"), 256).alias("collapsed_sha256"))
-
-
-def query_periodic_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return run_digests(table(spark, tables_dir, "documents").select("doc_id", "text"))
