@@ -10,13 +10,10 @@ large share of the feed, so nothing here groups a whole book into one task:
   changes each event makes to price-level depth;
 * **level depth** is a running sum per ``(book, side, price)`` in blocks of
   sequence positions stitched by per-block totals;
-* **best bid and offer after every event** is a stabbing query: which live
-  levels cover position ``s``, and which is best. Each live interval of a level
-  is cut into canonical blocks of a ``fanout``-ary segment tree over positions;
-  the best level per block is an aggregate, and a top-down pass of equi-joins,
-  one per tree level, pushes block maxima down to single positions. The work is
-  linear in events and intervals, and no key ever holds more than ``fanout``
-  children, so there are no hot keys and no pairs of events.
+* **best bid and offer after every event** looks at blocks of positions. A level
+  that is live through a whole block beats all worse ones there, so only the few
+  levels near the top are followed from position to position. Blocks have a fixed
+  size, so there are no hot keys and no pairs of events.
 """
 
 from __future__ import annotations
@@ -32,7 +29,8 @@ from reelbook.session import materialize
 EVENT_COLUMNS = ("book", "seq_num", "op", "order_id", "side", "time", "price", "qty")
 BUY, SELL = "BUY", "SELL"
 DEFAULT_BLOCK = 4096
-DEFAULT_FANOUT = 8
+# Sizes of the blocks of positions in which the best quotes are found.
+DEFAULT_SWEEP = (4096, 16)
 
 
 def _filled(c: str) -> Column:
@@ -110,9 +108,12 @@ def resequence(events: DataFrame, start_seq: DataFrame | None = None) -> DataFra
     book is spread over many tasks.
     """
     blocked = events.withColumn("block", block_bucket(F.col("seq_num"), SEQUENCE_BLOCK))
-    kept = blocked.join(sequence_blocks(events, start_seq), ["book", "block"]).filter(
-        (F.col("seq_num") >= F.col("start_seq")) & (F.col("seq_num") < F.col("first_missing")))
-    return kept.dropDuplicates(["book", "block", "seq_num"]).select(
+    before = F.lag("seq_num").over(Window.partitionBy("book", "block").orderBy("seq_num"))
+    once = blocked.withColumn("before", before).filter(
+        F.col("before").isNull() | (F.col("before") != F.col("seq_num")))
+    # Merged where they lie: a small feed would else be broadcast to a single task.
+    return once.hint("merge").join(sequence_blocks(events, start_seq), ["book", "block"]).filter(
+        (F.col("seq_num") >= F.col("start_seq")) & (F.col("seq_num") < F.col("first_missing"))).select(
         *EVENT_COLUMNS, (F.col("seq_num") - F.col("start_seq")).alias("pos"),
         (F.col("first_missing") - F.col("start_seq")).alias("book_events"))
 
@@ -178,20 +179,19 @@ def order_states(applied: DataFrame, skip_unknown: bool = False) -> DataFrame:
 
 
 def level_changes(states: DataFrame) -> DataFrame:
-    """Signed depth changes of each event, netted per price: ``book, seq_num, pos,
+    """Signed depth changes of each event, netted per price: ``book, seq_num, time, pos,
     side, price, book_events, delta``; events that change nothing give no row."""
-    removal = F.when(F.col("prev_exists") & F.col("op").isin("ADD", "UPDATE", "DELETE"),
-                     F.struct(F.col("prev_price").alias("p"), (-F.col("prev_qty")).alias("d")))
-    addition = F.when(F.col("op").isin("ADD", "UPDATE"),
-                      F.struct(F.col("price").alias("p"), F.col("qty").alias("d")))
-    fill = F.when((F.col("op") == "TRADE") & F.col("prev_exists"),
-                  F.struct(F.col("price").alias("p"), (-F.col("qty")).alias("d")))
-    parts = states.select("book", "seq_num", "pos", "side", "book_events",
-                          F.explode(F.array(removal, addition, fill)).alias("__c"))
-    parts = parts.filter(F.col("__c").isNotNull())
-    netted = parts.groupBy("book", "seq_num", "pos", "side", F.col("__c.p").alias("price")) \
-        .agg(F.max("book_events").alias("book_events"), F.sum("__c.d").alias("delta"))
-    return netted.filter(F.col("delta") != 0)
+    known, sets = F.col("prev_exists"), F.col("op").isin("ADD", "UPDATE")
+    change = lambda price, delta: F.struct(F.col(price).alias("price"), delta.alias("delta"))
+    removal, addition = change("prev_price", -F.col("prev_qty")), change("price", F.col("qty"))
+    changes = (F.when(sets & known & F.col("prev_price").eqNullSafe(F.col("price")),
+                      F.array(change("price", F.col("qty") - F.col("prev_qty"))))
+               .when(sets & known, F.array(removal, addition))
+               .when(sets, F.array(addition))
+               .when(known & (F.col("op") == "DELETE"), F.array(removal))
+               .when(known, F.array(change("price", -F.col("qty")))))
+    return states.select("book", "seq_num", "time", "pos", "side", "book_events", F.inline(changes)) \
+        .filter(F.col("delta") != 0)
 
 
 def depth_history(changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
@@ -202,94 +202,66 @@ def depth_history(changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
         .withColumn("depth", F.col("depth").cast("long"))
 
 
-def live_intervals(history: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
-    """Spans ``[lo, hi)`` of positions where a level holds a non-zero depth."""
-    nxt = neighbor_values(history.select("book", "side", "price", "pos", "depth",
-                                         "book_events"),
-                          ["book", "side", "price"], ["pos"],
-                          block_bucket(F.col("pos"), block), ["pos"], direction="next")
-    hi = F.when(F.col("next_exists"), F.col("next_pos")).otherwise(F.col("book_events"))
-    return nxt.filter(F.col("depth") != 0).select(
-        "book", "side", "price", "depth", F.col("pos").alias("lo"), hi.alias("hi"))
+def live_intervals(changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
+    """Spans ``[lo, hi)`` of positions where a level holds a non-zero depth.
 
-
-def _levels_needed(max_events: int, fanout: int) -> int:
-    levels, span = 0, 1
-    while span < max_events:
-        span *= fanout
-        levels += 1
-    return levels
-
-
-def best_quotes(intervals: DataFrame, books: DataFrame, top_level: int,
-                fanout: int = DEFAULT_FANOUT) -> DataFrame:
-    """Best bid and ask (price, depth) at every position of every book.
-
-    ``books`` holds ``book, book_events``; ``top_level`` is the tree height, with
-    ``fanout ** top_level`` at least the largest book's event count. Returns
-    ``book, pos, bid, ask`` where ``bid``/``ask`` are ``struct(price, depth)`` or
-    null for an empty side.
+    Each block of positions is scanned on its own. One summary row per level and block, with
+    the block's total and first position, hands on the depth and ends the last span.
+    """
+    level = ["book", "side", "price"]
+    blocked = changes.select(*level, "pos", "delta", "book_events",
+                             block_bucket(F.col("pos"), block).alias("block"))
+    here = Window.partitionBy(*level, "block").orderBy("pos")
+    blocks = Window.partitionBy(*level).orderBy("block")
+    opening = F.sum("total").over(blocks.rowsBetween(Window.unboundedPreceding, -1))
+    summary = (blocked.groupBy(*level, "block").agg(F.sum("delta").alias("total"), F.min("pos").alias("first"))
+               .select(*level, "block", F.coalesce(opening, F.lit(0)).alias("opening"),
+                       F.lead("first").over(blocks).alias("following")))
+    scanned = blocked.select("*", F.sum("delta").over(here).alias("moved"), F.lead("pos").over(here).alias("next"))
+    return scanned.join(summary, [*level, "block"]).select(
+        *level, (F.col("opening") + F.col("moved")).cast("long").alias("depth"), F.col("pos").alias("lo"),
+        F.coalesce("next", "following", "book_events").alias("hi")).filter(F.col("depth") != 0)
+
+
+def best_quotes(intervals: DataFrame, moments: DataFrame,
+                blocks: tuple[int, ...] = DEFAULT_SWEEP) -> DataFrame:
+    """Best bid and ask with their sizes at each of ``moments`` (``book, pos, seq_num, time``,
+    where a position may come several times).
+
+    Spans are cut at the borders of blocks of positions, and a level worse than one that
+    stays live through the whole block is dropped there. The rest is cut again at smaller
+    blocks, each size in ``blocks`` a divisor of the one before, and at last into single
+    positions, where the best level left is the quote. Few levels are near the top, so few
+    rows reach the positions; a level that stays live for long is only copied once per block.
+    The rows of a largest block stay together from the first cut on.
     """
-    b = fanout
-    # A block is never longer than the interval it is cut from.
-    levels = F.filter(F.sequence(F.lit(0), F.lit(top_level)),
-                      lambda k: F.pow(F.lit(float(b)), k) <= F.col("hi") - F.col("lo"))
-    iv = intervals.select("*", F.explode(levels).alias("k"))
-    size = F.pow(F.lit(float(b)), F.col("k")).cast("long")
-    parent = size * b
-    jlo = F.floor((F.col("lo") + size - 1) / size).cast("long")
-    jhi = F.floor(F.col("hi") / size).cast("long")
-    plo = F.floor((F.col("lo") + parent - 1) / parent).cast("long")
-    phi = F.floor(F.col("hi") / parent).cast("long")
-    iv = iv.select("book", "side", "price", "depth", "k", jlo.alias("jlo"), jhi.alias("jhi"),
-                   plo.alias("plo"), phi.alias("phi"))
-    covered = F.col("plo") < F.col("phi")
-    left_end = F.when(covered, F.least(F.col("jhi"), F.col("plo") * b)).otherwise(F.col("jhi"))
-    right_start = F.when(covered, F.greatest(F.col("jlo"), F.col("phi") * b)) \
-        .otherwise(F.col("jhi"))
-    left = F.when(F.col("jlo") < left_end, F.sequence(F.col("jlo"), left_end - 1))
-    right = F.when(right_start < F.col("jhi"), F.sequence(right_start, F.col("jhi") - 1))
-    blocks = iv.select("book", "side", "price", "depth", "k",
-                       F.explode(F.concat(F.coalesce(left, F.array().cast("array<bigint>")),
-                                          F.coalesce(right, F.array().cast("array<bigint>"))))
-                       .alias("j"))
-    quote = F.struct(F.col("price"), F.col("depth"))
-    per_block = materialize(blocks.groupBy("book", "k", "j").agg(
-        F.max(F.when(F.col("side") == BUY, quote)).alias("m_bid"),
-        F.min(F.when(F.col("side") == SELL, quote)).alias("m_ask")), "best-per-block", ("k",))
-
-    # Top level: one block per book, covering every position.
-    top = books.select("book", F.lit(0).cast("long").alias("j"), "book_events")
-    top = top.join(per_block.filter(F.col("k") == top_level).drop("k"), ["book", "j"], "left") \
-        .select("book", "j", "book_events", F.col("m_bid").alias("bid"), F.col("m_ask").alias("ask"))
-    current = top
-    for k in range(top_level - 1, -1, -1):
-        width = b ** k
-        children = current.select(
-            "book", "book_events", "bid", "ask",
-            F.explode(F.sequence(F.col("j") * b, F.col("j") * b + (b - 1))).alias("j"))
-        children = children.filter(F.col("j") * width < F.col("book_events"))
-        here = per_block.filter(F.col("k") == k).drop("k")
-        joined = children.join(here, ["book", "j"], "left")
-        current = joined.select("book", "j", "book_events",
-                                F.greatest("bid", "m_bid").alias("bid"),
-                                F.least("ask", "m_ask").alias("ask"))
-    return current.select("book", F.col("j").alias("pos"), "bid", "ask")
-
-
-def top_after_each_event(applied: DataFrame, intervals: DataFrame,
-                         fanout: int = DEFAULT_FANOUT) -> DataFrame:
-    """Best bid and ask with sizes after every applied event."""
-    books = applied.groupBy("book").agg(F.max("book_events").alias("book_events"))
-    largest = books.agg(F.max("book_events")).first()[0] or 0
-    height = _levels_needed(int(largest), fanout)
-    quotes = best_quotes(intervals, books, height, fanout)
-    joined = applied.select("book", "seq_num", "pos", "time").join(quotes, ["book", "pos"])
-    return joined.select("book", "seq_num", "pos", "time",
-                         F.col("bid.price").alias("bid_price"),
-                         F.col("bid.depth").cast("long").alias("bid_size"),
-                         F.col("ask.price").alias("ask_price"),
-                         F.col("ask.depth").cast("long").alias("ask_size"))
+    buy = F.col("side") == BUY
+    rows = intervals.select("book", "side", "price", "depth", "lo", "hi",
+                            F.lit(None).cast("long").alias("seq_num"), F.lit(None).cast("timestamp").alias("time"))
+    rows = rows.unionByName(moments.select("book", F.col("pos").alias("lo"), (F.col("pos") + 1).alias("hi"),
+                                           "seq_num", "time"), allowMissingColumns=True)
+    keys = ["book"]
+    for level, size in enumerate(blocks):
+        number = f"block_{level}"
+        touched = F.sequence(F.expr(f"lo div {size}"), F.expr(f"(hi - 1) div {size}"))
+        rows = rows.select("*", F.explode(touched).alias(number)).withColumns({
+            "lo": F.greatest("lo", F.col(number) * size), "hi": F.least("hi", (F.col(number) + 1) * size)})
+        keys.append(number)
+        if level == 0:
+            rows = rows.repartition(*keys)
+        through = F.when(F.col("hi") - F.col("lo") == size, F.when(buy, F.col("price")).otherwise(-F.col("price")))
+        lasting = F.max(through).over(Window.partitionBy(*keys, "side"))
+        rank = F.when(buy, F.col("price")).otherwise(-F.col("price"))
+        rows = rows.withColumn("lasting", lasting).filter(
+            F.col("lasting").isNull() | F.col("price").isNull() | (rank >= F.col("lasting"))).drop("lasting")
+    at = rows.select("*", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("pos"))
+    bid, ask = F.when(buy, F.col("price")), F.when(~buy, F.col("price"))
+    quotes = at.groupBy("book", "block_0", "pos").agg(
+        F.max("seq_num").alias("seq_num"), F.max("time").alias("time"),
+        F.max(bid).alias("bid_price"), F.max_by("depth", bid).alias("bid_size"),
+        F.min(ask).alias("ask_price"), F.min_by("depth", ask).alias("ask_size"))
+    return quotes.filter(F.col("seq_num").isNotNull()).select(
+        "book", "seq_num", "pos", "time", "bid_price", "bid_size", "ask_price", "ask_size")
 
 
 def quote_changes(tops: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:

@@ -33,7 +33,7 @@ class BookViews:
 
 def build(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_BLOCK,
           start_seq: DataFrame | None = None) -> BookViews:
-    applied = materialize(book.resequence(book.normalize(raw), start_seq))
+    applied = book.resequence(book.normalize(raw), start_seq)
     states = book.order_states(applied, skip_unknown)
     changes = book.level_changes(states)
     history = book.depth_history(changes, block)
@@ -41,18 +41,21 @@ def build(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_
 
 
 def top_of_book(views: BookViews, block: int = book.DEFAULT_BLOCK,
-                fanout: int = book.DEFAULT_FANOUT) -> DataFrame:
-    # The intervals scan the history in two branches; store it once so the
-    # order states behind it are not derived twice.
-    history = materialize(views.history, "depth-history")
-    intervals = book.live_intervals(history, block)
-    return book.top_after_each_event(views.applied, intervals, fanout)
+                sweep: tuple[int, ...] = book.DEFAULT_SWEEP) -> DataFrame:
+    """Best bid and ask after every applied event."""
+    return book.best_quotes(book.live_intervals(_stored_changes(views), block), views.applied, sweep)
+
+
+def _stored_changes(views: BookViews) -> DataFrame:
+    # Several branches scan the changes; stored, the order states behind them are derived once.
+    return materialize(views.changes, "level-changes")
 
 
 def l3_to_l1(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_BLOCK,
-             fanout: int = book.DEFAULT_FANOUT) -> DataFrame:
-    views = build(raw, skip_unknown, block)
-    tops = materialize(top_of_book(views, block, fanout), "book-tops")
+             sweep: tuple[int, ...] = book.DEFAULT_SWEEP) -> DataFrame:
+    # Quotes can change only where a level does.
+    changes = _stored_changes(build(raw, skip_unknown, block))
+    tops = materialize(book.best_quotes(book.live_intervals(changes, block), changes, sweep), "book-tops")
     return book.quote_changes(tops, block)
 
 

@@ -46,10 +46,10 @@ def _quotes(df):
             for r in df.orderBy("seq_num").collect()]
 
 
-@pytest.mark.parametrize("block,fanout", [(2, 2), (3, 8), (4096, 8)])
-def test_hand_book(spark, block, fanout):
+@pytest.mark.parametrize("block,sweep", [(2, (2, 1)), (3, (8,)), (4096, (4096, 16))])
+def test_hand_book(spark, block, sweep):
     raw = spark.createDataFrame(_raw_rows(HAND), RAW_SCHEMA)
-    assert _quotes(orderbook.l3_to_l1(raw, block=block, fanout=fanout)) == HAND_QUOTES
+    assert _quotes(orderbook.l3_to_l1(raw, block=block, sweep=sweep)) == HAND_QUOTES
 
 
 def test_hand_book_variations(spark):
