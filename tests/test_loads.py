@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from compare import assert_same_rows, spark_rows
 from reelbook.plans import loads
 from reelbook.session import run_dir
-from reelbook.sources import landed, tables
+from reelbook.sources import landed, published, tables
 
 # Made-up landed lines for the tests; ids and devices are invented.
 SPIN_CASES = [
@@ -224,7 +224,7 @@ def test_file_of_only_invalid_lines_clears_its_date(spark, scratch_dir):
     assert stored.filter(F.col("datafile_date") == "20221114").count() == 0
     assert stored.filter(F.col("datafile_date") == "20221115").count() == 2
     loads.load_table(spark, loads.EVENTS, good, table, quarantine, "20221114", "20221114")
-    q = spark.read.schema(landed.QUARANTINE_SCHEMA).parquet(quarantine)
+    q = loads.read_quarantine(spark, table, quarantine)
     assert q.filter(F.col("datafile_date") == "20221114").count() == 0
     assert loads.read_stored(spark, loads.EVENTS, table).count() == 5
 
@@ -265,3 +265,56 @@ def test_export_players_into_a_schema(spark, sf0001):
     for _ in range(2):  # a second export replaces the first
         loads.export_jdbc(spark, loads.PLAYERS, stored, url, "app.logins", dates, props)
     assert loads.read_jdbc(spark, url, "app.logins", props).count() == stored.count()
+
+
+def test_a_load_stopped_before_its_commit_changes_nothing(spark, scratch_dir, monkeypatch):
+    table, quarantine = f"{scratch_dir}/events", f"{scratch_dir}/events_q"
+    both = lambda: [spark_rows(loads.read_stored(spark, loads.EVENTS, table)),
+                    spark_rows(loads.read_quarantine(spark, table, quarantine))]
+    lines = _lines(spark, SPIN_CASES, "EventData/Events_20221114.jsn")
+    loads.load_table(spark, loads.EVENTS, lines, table, quarantine, "20221114", "20221114")
+    before = both()
+    assert [len(rows) for rows in before] == [3, 6]
+
+    def stop(*args):
+        raise loads.StopLoad("stopped")
+
+    again = _lines(spark, SPIN_CASES[2:4], "EventData/Events_20221114.jsn")
+    for owner, name in ((loads, "publish"), (loads.landed, "valid_rows")):  # all data written, or none
+        with monkeypatch.context() as patched:
+            patched.setattr(owner, name, stop)
+            with pytest.raises(loads.StopLoad):
+                loads.load_table(spark, loads.EVENTS, again, table, quarantine, "20221114", "20221114")
+        assert both() == before
+    loads.load_table(spark, loads.EVENTS, again, table, quarantine, "20221114", "20221114")
+    assert [len(rows) for rows in both()] == [1, 1]
+
+
+def test_a_record_is_never_written_over_another(spark, scratch_dir, monkeypatch):
+    published.publish(spark, scratch_dir, {"a": {"load": "1"}, "b": {"load": "1"}})
+    published.publish(spark, scratch_dir, {"b": {"load": "2"}})
+    assert published.published(spark, scratch_dir) == {"a": {"load": "1"}, "b": {"load": "2"}}
+    monkeypatch.setattr(published, "_newest", lambda *args: 1)  # as a run that looked too early
+    with pytest.raises(Exception, match="exists"):
+        published.publish(spark, scratch_dir, {"a": {"load": "3"}})
+
+
+def test_a_failed_export_leaves_the_old_dates(spark, sf0001):
+    lines = tables.login_lines(spark, sf0001)
+    target = run_dir(spark, "failed-export")
+    start, end = loads.file_span(lines)
+    loads.load_table(spark, loads.PLAYERS, lines, f"{target}/players", f"{target}/rejected", start, end)
+    stored = loads.read_stored(spark, loads.PLAYERS, f"{target}/players")
+    url, props = "jdbc:derby:memory:failed_export;create=true", {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+    dates = [r[0] for r in stored.select("datafile_date").distinct().collect()]
+    loads.export_jdbc(spark, loads.PLAYERS, stored, url, "logins", dates, props)
+    conn = spark.sparkContext._jvm.java.sql.DriverManager.getConnection(url)
+    conn.createStatement().executeUpdate('ALTER TABLE logins ADD CONSTRAINT known CHECK ("id" > -5)')
+    unknown = stored.withColumn("id", F.when(F.col("datafile_date") == max(dates), -9).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="(?i)known"):
+        loads.export_jdbc(spark, loads.PLAYERS, unknown, url, "logins", dates, props)
+    back = loads.read_jdbc(spark, url, "logins", props)
+    assert back.count() == stored.count() and back.filter("id = -9").count() == 0
+    left = conn.getMetaData().getTables(None, None, "LOGINS%", None)
+    assert left.next() and not left.next()  # the table that took the rows in is gone
+    conn.close()

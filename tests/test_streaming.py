@@ -1,9 +1,13 @@
 """Streams over small landing files that the tests write."""
 
+import datetime as dt
+import random
+
+from compare import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from reelbook.operators import book
-from reelbook.streaming import jobs
+from reelbook.streaming import jobs, quotes
 
 SCHEMA = ("book STRING, seq_num BIGINT, op STRING, order_id STRING, side STRING, time TIMESTAMP, "
           "price DOUBLE, qty BIGINT")
@@ -33,14 +37,41 @@ def test_large_landing_file_is_split_to_the_batch_size(spark, scratch_dir):
 
 def test_quotes_start_at_the_given_number(spark, scratch_dir):
     events = _events(spark, "a", range(4, 10)).unionByName(_events(spark, "b", range(4, 10)))
-    events.coalesce(1).write.parquet(f"{scratch_dir}/in")
     starts = spark.createDataFrame([("a", 7)], "book string, start_seq long")
-    quotes = jobs.l1_stream(jobs.read_landing(spark, f"{scratch_dir}/in", SCHEMA), start_seq=starts)
-    jobs.to_files(quotes, f"{scratch_dir}/out", f"{scratch_dir}/c").awaitTermination()
-    first = spark.read.parquet(f"{scratch_dir}/out").groupBy("book").agg(F.min("seq_num"))
+    step = quotes.L1Quotes(scratch_dir, starts)
+    step(events, 0)
+    first = quotes.read_quotes(spark, scratch_dir).groupBy("book").agg(F.min("seq_num"))
     assert {tuple(r) for r in first.collect()} == {("a", 8), ("b", 5)}
 
 
+def test_quotes_of_batches_equal_those_of_the_whole_feed(spark, scratch_dir, monkeypatch):
+    """Orders made up for the test, in five batches that come out of order; one batch runs twice."""
+    rng = random.Random(3)
+    rows, live = [], {}
+    for seq in range(300):
+        op = rng.choice(["ADD", "ADD", "UPDATE", "TRADE", "DELETE"]) if live else "ADD"
+        order = rng.choice(sorted(live)) if op in ("TRADE", "DELETE") else (rng.choice(["BUY", "SELL"]), str(rng.randint(0, 40)))
+        price = 100.0 + rng.randint(-6, 3) * (1 if order[0] == "BUY" else -1)
+        live[order] = price if op != "TRADE" else live[order]
+        rows.append(("a", seq, op, order[1], order[0], dt.datetime(2024, 1, 1) + dt.timedelta(seconds=seq),
+                     live[order] if op != "DELETE" else 0.0, rng.randint(1, 3)))
+        if op == "DELETE":
+            del live[order]
+    events = spark.createDataFrame(rows, SCHEMA)
+    applied = book.resequence(events)
+    changes = book.level_changes(book.order_states(applied))
+    want = book.quote_changes(book.best_quotes(book.live_intervals(changes), changes))
+    monkeypatch.setattr(quotes.StateTable.__init__, "__defaults__", (2,))
+    step = quotes.L1Quotes(scratch_dir)
+    batch = F.least(F.floor((F.col("seq_num") + F.pmod(F.col("seq_num") * 7, F.lit(11)) * 4) / 60), F.lit(4))
+    batch = F.when(F.col("seq_num") == 0, 0).otherwise(batch)
+    for number in (0, 1, 2, 2, 3, 4):
+        step(events.filter(batch == number), number)
+    got = quotes.read_quotes(spark, scratch_dir)
+    assert_same_rows(spark_rows(got), spark_rows(want.select(*got.columns)))
+    assert got.count() > 50
+
+
 def test_first_missing_number_within_and_between_blocks(spark):
     numbers = {"whole": range(3, 20), "gap inside": [0, 1, 3, 4, 5], "gap between": [0, 1, 2, 3, 8, 9],
                "late start": [1, 2, 5, 6, 7, 9], "start missing": [1, 2, 6], "start after all": [1, 2]}
