@@ -8,11 +8,12 @@ sequence further, so the sum of squared fills grows, until the emptiest one is e
 
 from __future__ import annotations
 
+import re
 import struct
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -27,13 +28,17 @@ SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECES_PER_GROUP = 20_000  # packed together in one task; costs at most about one sequence each
 REMEMBERED_WORDS = 400_000
+TEXTS_AT_ONCE = 500
+_ACCENT = re.compile("[\u0300-\u036f]")
+_BEFORE_MARK = re.compile("(?<=[a-z])(?=[.,] )")
 
 
 class WordTokens(dict):
-    """Ids of a word as little-endian 32-bit bytes, encoded on first use.
+    """Ids of the words met so far, as little-endian 32-bit bytes.
 
-    The vocabulary drops white space and never joins across it, so a text's ids are those
-    of its words one after another.
+    The vocabulary drops white space and case and never joins across words, nor across a word
+    and the marks after it. So a text's ids are those of its parts one after another, and a
+    part needs encoding only once, however it is written.
     """
 
     def __init__(self, tokenizer_path: str):
@@ -41,25 +46,25 @@ class WordTokens(dict):
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
-    def _packed(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
+    def _packed(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [struct.pack(f"<{len(e.ids)}I", *e.ids) for e in found]
 
-    def __missing__(self, word: str) -> bytes:
-        packed = self[word] = self._packed(word)
-        return packed
-
-    def encode(self, text: str) -> bytes:
+    def _parts(self, text: str) -> list[str]:
         if any(s in text for s in self.special):  # such a token may hold what looks like words
-            return self._packed(text)
+            return [text]
+        if not _ACCENT.search(text):  # an accent may merge with a small letter but not with a capital
+            text = text.encode().lower().decode()
+        return _BEFORE_MARK.sub(" ", text.replace("\n", " ")).split(" ")
+
+    def encode(self, texts: list[str]) -> Iterator[bytes]:
+        """The ids of each text; new words of all of them are encoded together."""
         if len(self) > REMEMBERED_WORDS:
             self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
-
-
-@lru_cache(maxsize=1)
-def _word_tokens(tokenizer_path: str) -> WordTokens:
-    return WordTokens(tokenizer_path)
+        parts = [self._parts(text) for text in texts]
+        new = [p for p in dict.fromkeys(chain.from_iterable(parts)) if p not in self]
+        self.update(zip(new, self._packed(new), strict=True))
+        return (b"".join(map(self.__getitem__, p)) for p in parts)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -70,12 +75,15 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _word_tokens(tokenizer_path)
+        words = WordTokens(tokenizer_path)  # goes with the task, so that workers don't keep its words
         end = struct.pack("<I", END_ID)
         for batch in batches:
             rows = []
-            for doc, text in zip(batch["doc"].astype("Int64"), batch["text"], strict=True):
-                ids = words.encode(text) + end
+            texts = batch["text"].tolist()
+            encoded = chain.from_iterable(
+                words.encode(texts[at:at + TEXTS_AT_ONCE]) for at in range(0, len(texts), TEXTS_AT_ONCE))
+            for doc, ids in zip(batch["doc"].astype("Int64"), encoded, strict=True):
+                ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
                     part = ids[at:at + 4 * tokens]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -1,5 +1,6 @@
 """Operators on documents against plain Python versions, on rows made up for the tests."""
 
+import zlib
 import collections
 import hashlib
 import os
@@ -226,3 +227,20 @@ def test_empty_tables(spark, docs):
                   near_duplicates.near_duplicates(none), language_ratio.judge_documents(none)):
         assert frame.count() == 0
     assert os.environ["TOKENIZER_DIR"] in tokenizer
+
+
+def test_pieces_hold_the_tokenizers_ids(spark):
+    """Texts made up for the test; the last ones join or split in unusual ways."""
+    path = tokenizer_file("word_bpe_49k.json")
+    tokenizer = packing.Tokenizer.from_file(path)
+    texts = ["One two, three. ONE two ... it's 'S, a.\nb,. c ", None, "", "J̌, İ. ΑΣ, é É.",
+             "<|endoftext|> a, B", "word, " * 700, "x" * 3000]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = sorted(map(tuple, packing.token_pieces(docs, path, tokens=100).collect()))
+    want = []
+    for doc, text in enumerate(texts):
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
+        for piece, at in enumerate(range(0, len(ids), 100)):
+            part = np.array(ids[at:at + 100], dtype="<u4")
+            want.append((doc, piece, at, len(part), zlib.crc32(part.tobytes())))
+    assert got == want
