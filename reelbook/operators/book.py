@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.numbers import block_bucket, plain_decimal
 from reelbook.functions.times import parse_utc_text, utc_text
 from reelbook.operators.ordered import neighbor_values, running_aggregate
-from reelbook.session import materialize
+from reelbook.sources.files import INDEX_BITS, line_position
 
 EVENT_COLUMNS = ("book", "seq_num", "op", "order_id", "side", "time", "price", "qty")
 BUY, SELL = "BUY", "SELL"
@@ -335,3 +335,19 @@ def write_l1_csv(lines: DataFrame, path: str) -> None:
     """
     (lines.repartition("book").sortWithinPartitions("book", "line_no")
      .select("book", "line").write.mode("overwrite").partitionBy("book").text(path))
+
+
+def read_l1_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The quotes of all books from files that ``write_l1_csv`` wrote."""
+    quotes = spark.read.schema(QUOTES_TABLE_SCHEMA.replace("time TIMESTAMP", "time STRING")).option("header", True).csv(path)
+    return quotes.select("book", parse_utc_text(F.col("time")).alias("time"), "bid_price", "ask_price", "bid_size",
+                         "ask_size", "seq_num")
+
+
+def read_l1_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of those files as they are: ``book, line_no, line``, with the header as line 0."""
+    lines = spark.read.schema("value STRING, book STRING").text(path).select(
+        "book", line_position().alias("at"), F.col("value").alias("line"))
+    numbered = running_aggregate(lines, ["book"], ["at"], F.shiftright("at", INDEX_BITS),
+                                 {"line_no": ("sum", F.lit(1))}, inclusive=False)
+    return numbered.select("book", F.col("line_no").cast("long").alias("line_no"), "line")

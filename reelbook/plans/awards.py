@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from reelbook.operators import asof, runs
 from reelbook.session import run_dir
-from reelbook.sources import tables
+from reelbook.sources import files, tables
 
 CHIPS_PER_DOLLAR = 10_000_000   # chips in one dollar
 CHIPS_PER_CENT_DIGITS = 5          # a cent is 10^5 chips
@@ -157,10 +157,10 @@ def approx_daily_active_players(spins: DataFrame, rsd: float = 0.01) -> DataFram
 def write_awards_csv(awards: DataFrame, path: str) -> None:
     """One CSV with a header, sorted by player, replacing the previous file.
 
-    The award list has one row per player, so a single output file is cheap; the
-    sort is still a distributed range sort, only the final write is one task.
+    A single file is written by one task. That task also sorts, spilling as needed: parts
+    sorted elsewhere could reach it in any order.
     """
-    (awards.orderBy("PlayerId").coalesce(1)
+    (awards.repartition(1).sortWithinPartitions("PlayerId")
      .write.mode("overwrite").option("header", True).csv(path))
 
 
@@ -170,6 +170,15 @@ def read_awards_csv(spark: SparkSession, path: str) -> DataFrame:
     ).option("header", True).csv(path)
 
 
+def pay_spin_file(spark: SparkSession, spin_csv: str, awards_path: str) -> DataFrame:
+    """The scheduled job from file to file: read the exported spins, write and return the awards.
+
+    Spins of a player at the same time keep their order in the file.
+    """
+    write_awards_csv(scheduled_awards(files.read_spin_csv(spark, spin_csv)), awards_path)
+    return read_awards_csv(spark, awards_path)
+
+
 # Query entry points: (spark, tables folder) -> DataFrame.
 
 def query_sessionize_spins(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -255,3 +255,32 @@ def query_daily_load_then_cohorts(spark: SparkSession, base_dir: str) -> DataFra
     loads.load_table(spark, loads.PLAYERS, lines, table, quarantine, end, end)
     stored = loads.read_stored(spark, loads.PLAYERS, table)
     return cohort_retention_arpi(stored)
+
+
+def weekly_flow(logins: DataFrame) -> DataFrame:
+    """Per week, from Monday: players active, new, retained, returned and lapsed.
+
+    New players have no login in an earlier week, retained ones were active the week before,
+    returned ones are neither. Lapsed players were active the week before, but not in this
+    one. Weeks without logins are there too.
+    """
+    week = F.to_date(F.date_trunc("week", "login_date")).alias("week_start")
+    active = logins.filter("id IS NOT NULL AND login_date IS NOT NULL").select("id", week).distinct()
+    before = F.lag("week_start").over(Window.partitionBy("id").orderBy("week_start"))
+    counts = active.withColumn("before", before).groupBy("week_start").agg(
+        F.count("*").alias("active"), F.count_if(F.col("before").isNull()).alias("new"),
+        F.count_if(F.col("before") == F.date_sub("week_start", 7)).alias("retained"))
+    # One row per week from here on.
+    weeks = counts.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).filter("first IS NOT NULL") \
+        .select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
+    filled = weeks.join(counts, "week_start", "left").fillna(0)
+    earlier = F.coalesce(F.lag("active").over(Window.orderBy("week_start")), F.lit(0))
+    return filled.select(
+        "week_start", F.col("active").alias("active_players"), F.col("new").alias("new_players"),
+        F.col("retained").alias("retained_players"),
+        (F.col("active") - F.col("new") - F.col("retained")).alias("returned_players"),
+        (earlier - F.col("retained")).alias("lapsed_players"))
+
+
+def query_weekly_player_flow(spark: SparkSession, base_dir: str) -> DataFrame:
+    return weekly_flow(logins_from_lines(tables.login_lines(spark, base_dir)))

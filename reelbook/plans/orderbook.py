@@ -19,7 +19,7 @@ from reelbook.functions.numbers import block_bucket
 from reelbook.operators import book
 from reelbook.operators.ordered import neighbor_values
 from reelbook.session import materialize, run_dir
-from reelbook.sources import tables
+from reelbook.sources import files, tables
 
 
 @dataclass
@@ -114,7 +114,45 @@ def query_l1_csv_export(spark: SparkSession, base_dir: str) -> DataFrame:
     lines = book.l1_lines(l3_to_l1(events), events)
     out = run_dir(spark, "l1-csv")
     book.write_l1_csv(lines, out)
-    return lines
+    return book.read_l1_lines(spark, out)
+
+
+def l3_files_to_l1_files(spark: SparkSession, l3_path: str, l1_path: str,
+                         skip_unknown: bool = False) -> DataFrame:
+    """Rebuild the quotes of L3 CSV files, one per ``book=<name>`` folder, as L1 CSV files.
+
+    Every book gets one file, header first, also a book without quotes. Returns the quotes
+    that the files hold.
+    """
+    events = files.read_l3_folder(spark, l3_path)
+    book.write_l1_csv(book.l1_lines(l3_to_l1(events, skip_unknown), events), l1_path)
+    return book.read_l1_csv(spark, l1_path)
+
+
+def trade_costs(raw: DataFrame) -> DataFrame:
+    """Per book and side of the resting order: how far from the best price trades were made.
+
+    A trade's best price is the best on its side just before it. ``qty_at_best`` was traded at
+    that price; ``avg_distance`` weighs each trade's distance from it by quantity. Trades on an
+    empty side only count in ``trades`` and ``qty``.
+    """
+    states = materialize(build(raw).states, "order-states")
+    intervals = book.live_intervals(materialize(book.level_changes(states), "level-changes"))
+    trades = states.filter("op = 'TRADE'").select("book", "side", "pos", "seq_num", "time", "price", "qty")
+    before = book.best_quotes(intervals, trades.withColumn("pos", F.col("pos") - 1))
+    buy = F.col("side") == book.BUY
+    priced = trades.join(before.select("book", "seq_num", "bid_price", "ask_price"), ["book", "seq_num"])
+    best = F.when(buy, F.col("bid_price")).otherwise(F.col("ask_price"))
+    distance = F.when(buy, best - F.col("price")).otherwise(F.col("price") - best)
+    known = F.when(best.isNotNull(), F.col("qty"))
+    return priced.groupBy("book", "side").agg(
+        F.count("*").alias("trades"), F.sum("qty").alias("qty"),
+        F.coalesce(F.sum(F.when(F.col("price") == best, F.col("qty"))), F.lit(0)).alias("qty_at_best"),
+        F.try_divide(F.sum(distance * F.col("qty")), F.sum(known)).alias("avg_distance"))
+
+
+def query_trade_cost_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    return trade_costs(_raw(spark, base_dir))
 
 
 def spread_profile(quotes: DataFrame) -> DataFrame:

@@ -35,12 +35,13 @@ L3_CSV_SCHEMA = (
     "delete_order_id STRING, delete_side STRING, trade_order_id STRING, trade_side STRING, "
     "trade_price DOUBLE, trade_qty BIGINT, time STRING")
 
-_INDEX_BITS = 24
+INDEX_BITS = 24
 
 
-def _position():
+def line_position():
+    """A number that rises along the lines of a file; its upper bits tell the file's splits apart."""
     index = F.monotonically_increasing_id().bitwiseAND(F.lit((1 << 33) - 1))
-    return (F.input_file_block_start() * F.lit(1 << _INDEX_BITS) + index).cast("long")
+    return (F.input_file_block_start() * F.lit(1 << INDEX_BITS) + index).cast("long")
 
 
 def landed_paths(spark: SparkSession, directory: str, prefix: str, ext: str,
@@ -83,14 +84,14 @@ def read_landed_lines(spark: SparkSession, paths: list[str], name_parts: int = 2
     raw = spark.read.option("lineSep", "\n").text(paths)
     tail = "/".join(["[^/]+"] * name_parts)
     name = F.regexp_extract(F.col("_metadata.file_path"), f"({tail})$", 1)
-    return raw.select(name.alias("file_name"), _position().alias("line_no"),
+    return raw.select(name.alias("file_name"), line_position().alias("line_no"),
                       F.regexp_replace("value", "\r$", "").alias("line"))
 
 
 def read_spin_csv(spark: SparkSession, path: str) -> DataFrame:
     """The headerless spin export: ``line_no, id, event_time, play_bet, play_win``."""
     df = spark.read.schema(SPIN_CSV_SCHEMA).option("header", False).csv(path)
-    return df.select(_position().alias("line_no"), "*")
+    return df.select(line_position().alias("line_no"), "*")
 
 
 def read_experiment_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
@@ -117,8 +118,15 @@ def read_l3_csv(spark: SparkSession, path: str, book: str) -> DataFrame:
     return df.select(F.lit(book).alias("book"), "*")
 
 
+def read_l3_folder(spark: SparkSession, path: str) -> DataFrame:
+    """The L3 CSVs of several books, each below a folder ``book=<name>``."""
+    df = (spark.read.schema(f"{L3_CSV_SCHEMA}, book STRING").option("header", True)
+          .option("enforceSchema", True).csv(path))
+    return df.select("book", *[c for c in df.columns if c != "book"])
+
+
 def write_l3_csv(events: DataFrame, path: str) -> None:
-    """One L3 CSV per book folder, header first, rows in arrival order."""
-    (events.select("book", *[F.col(c) for c in
+    """One L3 CSV per book folder, header first."""
+    (events.repartition("book").select("book", *[F.col(c) for c in
                              [f.split(" ")[0] for f in L3_CSV_SCHEMA.split(", ")]])
      .write.mode("overwrite").option("header", True).partitionBy("book").csv(path))
