@@ -100,7 +100,7 @@ def gram_ratios(hashed: DataFrame) -> DataFrame:
 
 
 def judge_documents(docs: DataFrame, least: float = LEAST_RATIO) -> DataFrame:
-    """Per row: doc_id, word statistics, base_failed, ratio and kept.
+    """Per row: doc_id, word statistics, base_failed, kept and ratio.
 
     ``kept`` is false where the base rules fail, else whether the mean ratio reaches
     ``least``. Repeated rows are judged alike; a text without words fails.
@@ -108,11 +108,12 @@ def judge_documents(docs: DataFrame, least: float = LEAST_RATIO) -> DataFrame:
     hashed = word_hashes(docs)
     total = F.aggregate("h1", F.lit(0.0), lambda so_far, h: so_far + F.get(
         "ratios", F.pmod(h, F.lit(GRAM_BUCKETS)).cast("int")))
+    statistics = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return (word_rules(hashed).withColumn("ratios", gram_ratios(hashed).scalar())
-            .select(F.col("doc").alias("doc_id"), "n_words", "word_chars", "n_symbols", "n_dup_lines",
-                    "n_repeat_words", base_failed().alias("base_failed"),
+            .select(F.col("doc").alias("doc_id"), *statistics, base_failed().alias("base_failed"),
                     (total / F.greatest("n_words", F.lit(1))).alias("ratio"))
-            .withColumn("kept", ~F.col("base_failed") & (F.col("ratio") >= least)))
+            .select("doc_id", *statistics, "base_failed",
+                    (~F.col("base_failed") & (F.col("ratio") >= least)).alias("kept"), "ratio"))
 
 
 def query_judged_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
