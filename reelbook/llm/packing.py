@@ -8,7 +8,9 @@ sequence further, so the sum of squared fills grows, until the emptiest one is e
 
 from __future__ import annotations
 
+import re
 import struct
+import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
@@ -16,50 +18,71 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import regex
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from reelbook.llm.corpus import carried, table, tokenizer_file
+from reelbook.llm.corpus import WORD_GAPS, carried, table, tokenizer_file
 from reelbook.session import materialize
 
 SEQUENCE_TOKENS = 4096
 END_ID = 1
 PIECES_PER_GROUP = 20_000  # packed together in one task; costs at most about one sequence each
-REMEMBERED_WORDS = 400_000
+END_MARK = "\0"
+# How the vocabulary splits words in lower case: endings after an apostrophe, letters, single
+# digits, other characters. The same for ASCII alone is faster.
+WORD_PARTS = regex.compile(r"('s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+)\s*")
+ASCII_PARTS = re.compile(r"('s|'t|'re|'ve|'m|'ll|'d|[a-z]+|[0-9]|[^\sa-z0-9]+)\s*", re.ASCII)
+SPACE = regex.compile(r"\A\s+")
 
 
-class WordTokens(dict):
-    """Ids of a word as little-endian 32-bit bytes, encoded on first use.
+class TokenEncoder:
+    """Ids of whole texts as little-endian 32-bit bytes, equal to the tokenizer's own.
 
-    The vocabulary drops white space and never joins across it, so a text's ids are those
-    of its words one after another.
+    The vocabulary merges pairs of neighbours in the order of their ids, and marks the last
+    character of each part of a word. tiktoken merges in the same order and several times
+    faster, with a zero byte as the mark. Texts that hold a zero byte, the name of a special
+    token or characters unknown to Python's Unicode tables go through the tokenizer itself.
     """
 
     def __init__(self, tokenizer_path: str):
-        super().__init__()
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-
-    def _packed(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self[word] = self._packed(word)
-        return packed
+        self.unlike_words = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + [END_MARK]
+        byte_of = _bytes_by_letter()
+        ranks = {}
+        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+            ends = token.endswith("</w>")
+            raw = bytes(byte_of[c] for c in token.removesuffix("</w>"))
+            ranks[raw + END_MARK.encode() * ends] = number
+        self.merges = tiktoken.Encoding("words", pat_str=f"[^{END_MARK}]+{END_MARK}", mergeable_ranks=ranks,
+                                        special_tokens={})
 
     def encode(self, text: str) -> bytes:
-        if any(s in text for s in self.special):  # such a token may hold what looks like words
-            return self._packed(text)
-        if len(self) > REMEMBERED_WORDS:
-            self.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        if any(s in text for s in self.unlike_words) or (
+                not text.isascii() and "Cn" in map(unicodedata.category, set(text))):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+            return struct.pack(f"<{len(ids)}I", *ids)
+        if text.isascii():
+            parts = ASCII_PARTS.sub(rf"\1{END_MARK}", text.lower().lstrip(WORD_GAPS))
+        else:  # lower() alone would turn a capital sigma at a word's end into another letter
+            lower = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+            parts = WORD_PARTS.sub(rf"\1{END_MARK}", SPACE.sub("", lower))
+        return self.merges.encode_to_numpy(parts).astype("<u4", copy=False).tobytes()
+
+
+def _bytes_by_letter() -> dict[str, int]:
+    """The letter that stands for each byte in byte-level vocabularies: printable Latin-1
+    characters for themselves, the other bytes in order from U+0100 on."""
+    printable = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+    others = [b for b in range(256) if b not in printable]
+    return {chr(b): b for b in printable} | {chr(0x100 + i): b for i, b in enumerate(others)}
 
 
 @lru_cache(maxsize=1)
-def _word_tokens(tokenizer_path: str) -> WordTokens:
-    return WordTokens(tokenizer_path)
+def _encoder(tokenizer_path: str) -> TokenEncoder:
+    return TokenEncoder(tokenizer_path)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TOKENS) -> DataFrame:
@@ -70,12 +93,12 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, tokens: int = SEQUENCE_TO
     """
 
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        words = _word_tokens(tokenizer_path)
+        encoder = _encoder(tokenizer_path)
         end = struct.pack("<I", END_ID)
         for batch in batches:
             rows = []
             for doc, text in zip(batch["doc"].astype("Int64"), batch["text"], strict=True):
-                ids = words.encode(text) + end
+                ids = encoder.encode(text) + end
                 for piece, at in enumerate(range(0, len(ids), 4 * tokens)):
                     part = ids[at:at + 4 * tokens]
                     rows.append((doc, piece, at // 4, len(part) // 4, zlib.crc32(part)))

@@ -244,3 +244,16 @@ def test_pieces_hold_the_tokenizers_ids(spark):
             part = np.array(ids[at:at + 100], dtype="<u4")
             want.append((doc, piece, at, len(part), zlib.crc32(part.tobytes())))
     assert got == want
+
+
+def test_encoder_equals_the_tokenizer_on_random_characters():
+    """Marks, spaces of all kinds, letters that compose, and characters not yet assigned."""
+    path = tokenizer_file("word_bpe_49k.json")
+    encoder, tokenizer = packing.TokenEncoder(path), packing.Tokenizer.from_file(path)
+    rng = random.Random(3)
+    ascii_only = "aAbtheSTING''  \n\t\r\x0b\x0c\x1c\x1f\x7f\x00019.,!?-_"
+    for letters in (ascii_only, ascii_only + "\x85\xa0ée\u0301ΑΣςİßǅⅫ中か\u3099😀\u200b\u2003\u1c89\U000107bb"):
+        for _ in range(3000):
+            text = "".join(rng.choices(letters, k=rng.randint(0, 25)))
+            ids = tokenizer.encode(text, add_special_tokens=False).ids
+            assert encoder.encode(text) == np.array(ids, dtype="<u4").tobytes(), repr(text)
