@@ -1,7 +1,8 @@
 """Writing pages to WARC archives, and reading them back.
 
 Records are sorted by page and dealt to shards of about equal size, whose limits depend on
-the pages alone. A shard's records are compressed one by one and put into files that end
+the pages alone. Payloads move once, to their shard; which of them are copies is found from
+digests, and small marks carry it there. A shard's records are compressed one by one and put into files that end
 at a given compressed size. Spark writes the files below a temporary name and commits
 them; only then they get their archive names and the manifest that lists them, so an
 interrupted run leaves no archive that looks complete. The same pages give the same files.
@@ -12,12 +13,14 @@ from __future__ import annotations
 import gzip
 import hashlib
 import json
+import math
 import re
 import zlib
 from collections.abc import Iterator
 from urllib.parse import quote
 
 import pandas as pd
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,16 +30,17 @@ from reelbook.session import run_dir
 FILE_BYTES = 8 << 20  # compressed; one file is held in memory while it is built
 SHARD_BYTES = 16 << 20  # of html
 LEAST_SHARED = 100  # shorter payloads are always stored in full
-SLICES = 4096
+MOST_SHARDS = 50_000  # beyond, shards grow instead
+SAMPLES_PER_SHARD = 20
 # A gzip member of no bytes ends each file. Its last byte, zero, is the line end that the
 # text writer adds.
 _CLOSING = gzip.compress(b"", mtime=0)[:-1]
 
 
-def _record(page_id, url: str, payload: bytes, digest: str, refers_to) -> bytes:
+def _record(page_id: str | None, url: str, payload: bytes, digest: str, refers_to: str | None) -> bytes:
     """One compressed record with regenerated headers and digests."""
-    name = lambda i: f"<urn:page:{'none' if pd.isna(i) else int(i)}>"
-    revisit = not pd.isna(refers_to)
+    name = lambda i: f"<urn:page:{'none' if i is None else i}>"
+    revisit = refers_to is not None
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     block += b"Content-Length: %d\r\n\r\n" % len(payload) + (b"" if revisit else payload)
     headers = ["WARC/1.1", f"WARC-Type: {'revisit' if revisit else 'response'}",
@@ -51,38 +55,30 @@ def _record(page_id, url: str, payload: bytes, digest: str, refers_to) -> bytes:
     return gzip.compress("\r\n".join(headers).encode() + b"\r\n\r\n" + block + b"\r\n\r\n", 6, mtime=0)
 
 
-def _payloads(pages: DataFrame) -> DataFrame:
-    payload = F.coalesce("html", F.lit("")).cast("binary")
-    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
-                        payload.alias("payload"), F.length(payload).alias("size"),
-                        F.sha2(payload, 256).alias("digest"))
-    shared = (rows.filter((F.col("size") >= LEAST_SHARED) & F.col("page_id").isNotNull())
-              .groupBy("digest").agg(F.min("page_id").alias("first"), F.max("page_id").alias("last"))
-              .filter(F.col("first") != F.col("last")).select("digest", "first"))
-    return rows.join(shared, "digest", "left").withColumn(
-        "refers_to", F.when(F.col("page_id") != F.col("first"), F.col("first"))).drop("first")
+def _revisits(rows: DataFrame) -> DataFrame:
+    """page_id, digest and refers_to of the pages that have another page's payload."""
+    large = rows.filter((F.col("size") >= LEAST_SHARED) & F.col("page_id").isNotNull()).select("page_id", "digest")
+    shared = (large.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.max("page_id").alias("last"))
+              .filter(F.col("refers_to") != F.col("last")).drop("last"))
+    return large.join(shared, "digest").filter(F.col("page_id") != F.col("refers_to"))
 
 
-def _shards(pages: DataFrame, shard_bytes: int) -> tuple[list[int], int]:
-    """Smallest page_id of every shard but the first, and the number of shards.
+def _limits(pages: DataFrame, shard_bytes: int) -> list[float]:
+    """Smallest page_id of every shard but the first.
 
-    The range of ids is cut into at most 4096 slices, and slices are joined until a shard
-    has its bytes; no more than the slices' totals reach the driver.
+    They come from pages chosen by a hash of their id, about 20 for each shard, so they are
+    the same in every run and fit ids that lie close together or far apart.
     """
-    span = pages.agg(F.min("page_id"), F.max("page_id")).first()
-    if span[0] is None:
-        return [], 1
-    width = (span[1] - span[0]) // SLICES + 1
-    slices = (pages.groupBy(F.floor((F.col("page_id") - span[0]) / width).alias("slice"))
-              .agg(F.sum(F.octet_length("html")).alias("bytes")).filter("slice IS NOT NULL")
-              .orderBy("slice").collect())
-    limits, total = [], 0
-    for slice_, size in slices:
-        if total >= shard_bytes:
-            limits.append(span[0] + slice_ * width)
-            total = 0
-        total += size or 0
-    return limits, len(limits) + 1
+    size = F.coalesce(F.octet_length("html"), F.lit(0))
+    sizes = pages.filter("page_id IS NOT NULL").select("page_id", size.alias("bytes"))
+    count, total = sizes.agg(F.count("*"), F.coalesce(F.sum("bytes"), F.lit(0))).first()
+    shards = min(MOST_SHARDS, total // shard_bytes + 1)
+    every = count // (SAMPLES_PER_SHARD * shards) + 1
+    chosen = (sizes.filter(F.pmod(F.xxhash64("page_id"), F.lit(every)) == 0)
+              .toPandas().sort_values(["page_id", "bytes"]))
+    before = chosen["bytes"].cumsum() - chosen["bytes"]
+    firsts = chosen.groupby(before * shards // max(1, chosen["bytes"].sum()))["page_id"].min()
+    return sorted(set(firsts.iloc[1:].astype(float)))
 
 
 def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
@@ -93,16 +89,20 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
     smallest page_id is a response and the others revisit it; rows that share that page_id
     are all responses, and so are pages without an id among themselves.
     """
-    limits, shards = _shards(pages, shard_bytes)
-    number = sum((F.when(F.col("page_id") >= limit, 1).otherwise(0) for limit in limits), F.lit(0)) \
-        if len(limits) < 100 else F.expr(
-            f"size(filter(array({', '.join(f'{x}L' for x in limits)}), x -> x <= page_id))")
+    limits = _limits(pages, shard_bytes)
 
     def files(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts, size = [], 0
+        marked, first_of = None, {}  # the page that marks were last read for, and what they say
         for batch in batches:
             for row in batch.itertuples(index=False):
-                part = _record(row.page_id, row.url, row.payload, row.digest, row.refers_to)
+                if row.payload is None:
+                    if row.page_id != marked:
+                        marked, first_of = row.page_id, {}
+                    first_of[row.digest] = row.refers_to
+                    continue
+                refers_to = first_of.get(row.digest) if row.page_id == marked else None
+                part = _record(row.page_id, row.url, row.payload, row.digest, refers_to)
                 if parts and size + len(part) > file_bytes:
                     yield pd.DataFrame({"file": [b"".join([*parts, _CLOSING])]})
                     parts, size = [], 0
@@ -111,9 +111,15 @@ def write_archives(pages: DataFrame, folder: str, file_bytes: int = FILE_BYTES,
         if parts:
             yield pd.DataFrame({"file": [b"".join([*parts, _CLOSING])]})
 
-    columns = ["page_id", "url", "payload", "digest", "refers_to"]
-    ordered = (_payloads(pages).withColumn("shard", number).repartition(shards, "shard")
-               .sortWithinPartitions("shard", "page_id", "url", "digest").select(*columns))
+    payload = F.coalesce("html", F.lit("")).cast("binary")
+    rows = pages.select(F.col("page_id").cast("long").alias("page_id"), F.coalesce("url", F.lit("")).alias("url"),
+                        payload.alias("payload"), F.length(payload).alias("size"), F.sha2(payload, 256).alias("digest"))
+    both = rows.drop("size").unionByName(_revisits(rows), allowMissingColumns=True)
+    splits = [-math.inf, *(limits or [0.0]), math.inf]  # the shard after the last is for pages without an id
+    shards = Bucketizer(splits=splits, inputCol="page_id", outputCol="shard", handleInvalid="keep")
+    ordered = (shards.transform(both).repartitionById(len(splits), F.col("shard").cast("int"))
+               .sortWithinPartitions("shard", "page_id", F.col("payload").isNotNull(), "url", "digest")
+               .select(F.col("page_id").cast("string"), "url", "payload", "digest", F.col("refers_to").cast("string")))
     (ordered.mapInPandas(files, "file binary").select(F.col("file").cast("string"))
      .write.option("lineSep", "\0").option("maxRecordsPerFile", 1).text(f"{folder}/writing"))
     return _commit(pages.sparkSession, folder)

@@ -31,7 +31,7 @@ def test_main_text_of_pages(spark):
 def test_archives_round_trip(spark, scratch_dir):
     page = "<p>é</p>" * 50
     rows = [(1, "http://a", page), (2, "http://b\r\nc d", page), (3, None, None), (4, "u", "short"), (5, "u", "short"),
-            (9, "u", "\r\n\r\nWARC/1.1" * 30), (1, "http://a", page), (None, "u", "no id"), (7, "u", "x" * 300_000)]
+            (9, "u", "\r\n\r\nWARC/1.1" * 30), ((1 << 60) + 1, "far from the others", "y" * 99), (1, "http://a", page), (None, "u", "no id"), (7, "u", "x" * 300_000)]
     pages = spark.createDataFrame(rows, "page_id long, url string, html string")
     folders = [f"{scratch_dir}/{name}" for name in ("one", "two")]
     manifest, again = (warc_archive.write_archives(pages, f, file_bytes=700, shard_bytes=1000) for f in folders)
