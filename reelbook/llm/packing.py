@@ -14,7 +14,7 @@ import unicodedata
 import zlib
 from collections import defaultdict
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -48,17 +48,23 @@ class TokenEncoder:
     """
 
     def __init__(self, tokenizer_path: str):
-        self.tokenizer = Tokenizer.from_file(tokenizer_path)
-        self.unlike_words = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()] + [END_MARK]
+        self.path = tokenizer_path
+        tokenizer = Tokenizer.from_file(tokenizer_path)
+        self.unlike_words = [t.content for t in tokenizer.get_added_tokens_decoder().values()] + [END_MARK]
         byte_of = _bytes_by_letter()
         ranks = {}
-        for token, number in self.tokenizer.get_vocab(with_added_tokens=False).items():
+        for token, number in tokenizer.get_vocab(with_added_tokens=False).items():
             ends = token.endswith("</w>")
             raw = bytes(byte_of[c] for c in token.removesuffix("</w>"))
             ranks[raw + END_MARK.encode() * ends] = number
         self.merges = tiktoken.Encoding("words", pat_str=f"[^{END_MARK}]+{END_MARK}", mergeable_ranks=ranks,
                                         special_tokens={})
 
+    @cached_property
+    def tokenizer(self) -> Tokenizer:
+        """Loaded when a text needs it, as it takes more memory than all the rest."""
+        return Tokenizer.from_file(self.path)
+
     def encode(self, text: str) -> bytes:
         if any(s in text for s in self.unlike_words) or (
                 not text.isascii() and "Cn" in map(unicodedata.category, set(text))):
