@@ -9,7 +9,7 @@ time linear in the number of words.
 from __future__ import annotations
 
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -58,7 +58,7 @@ class FactorisationMachine:
     linear: np.ndarray  # per input
     factors: np.ndarray  # per input and rank
 
-    def margins(self, rows: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def margins(self, rows: Iterable[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
         """Log-odds per row: bias + Σ w·x + ½ Σ_rank ((Σ v·x)² − Σ (v·x)²)."""
         return np.array([self.bias + float(self.linear[i] @ x) + self._pairs(i, x)
                          for i, x in rows])
@@ -68,7 +68,7 @@ class FactorisationMachine:
         return 0.5 * float((vx.sum(0) ** 2).sum() - (vx ** 2).sum())
 
     def scores(self, texts: pd.Series) -> np.ndarray:
-        return 1 / (1 + np.exp(-np.clip(self.margins([features(t) for t in texts]), -30, 30)))
+        return 1 / (1 + np.exp(-np.clip(self.margins(features(t) for t in texts), -30, 30)))
 
 
 def fit(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, epochs: int = 12,
