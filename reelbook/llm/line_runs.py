@@ -106,9 +106,10 @@ def dedup_lines(docs: DataFrame, batches: int = BATCHES) -> DataFrame:
         return pd.DataFrame(rows, columns=["n_dropped", "kept"])
 
     h1 = F.transform("hashes", lambda x: F.coalesce(x["h1"], F.lit(SHORT_LINE)))
-    return (carried_docs.join(dropped, "doc", "left")
+    text = F.coalesce("row.text", F.lit(""))  # taken from the row, so that the join moves it once
+    return (carried_docs.drop("text").join(dropped, "doc", "left")
             .select("row", "doc", F.size("hashes").cast("long").alias("n_lines"),
-                    without("text", h1, "gone").alias("out"))
+                    without(text, h1, "gone").alias("out"))
             .select("row", "doc", "n_lines", "out.n_dropped", "out.kept"))
 
 
