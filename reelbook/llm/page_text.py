@@ -10,6 +10,7 @@ suffixes of distinct pages is boilerplate. Such sequences go, and the unique run
 from __future__ import annotations
 
 import re
+from collections import Counter
 from collections.abc import Iterator
 from html import unescape
 
@@ -40,6 +41,7 @@ breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie
 disqus footer header menu modal nav navbar navigation newsletter notice notices popup promo
 promotion related search share sharing sidebar social sponsor sponsored subscribe widget
 widgets""".split())
+_TEXT_BLOCKS = frozenset("p h1 h2 h3 h4 h5 h6".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -48,8 +50,10 @@ def _is_outside(tag: str, attributes: str) -> bool:
         return True
     if not attributes or tag in ("html", "body", "main") or tag in _VOID:
         return False
-    names = " ".join(x or y or z for x, y, z in _NAMES.findall(attributes)).lower()
-    return any(part in _OUTSIDE_NAMES for part in re.split(r"[\s_-]+", names))
+    names = " ".join(x or y or z for x, y, z in _NAMES.findall(attributes)).lower().split()
+    # A heading "section-header" or a paragraph "share-price" is text: there, all parts must fit.
+    fit = all if tag in _TEXT_BLOCKS else any
+    return any(fit(part in _OUTSIDE_NAMES for part in re.split("[_-]+", name)) for name in names)
 
 
 def blocks(html: str) -> list[tuple[str, str]]:
@@ -57,6 +61,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
     found: list[tuple[str, str]] = []
     parts: list[str] = []
     outside, depth = "", 0  # the element whose content is left out, and how often it is nested
+    within: Counter[str] = Counter()  # blocks open inside it
     inside, seen_main, at = 0, False, 0
 
     def flush() -> None:
@@ -77,6 +82,17 @@ def blocks(html: str) -> list[tuple[str, str]]:
         elif tag == "br":
             parts.append(" ")
         is_main = tag in ("article", "main")
+        if outside and tag in _BLOCKS:
+            if outside == "p":  # any block ends a paragraph
+                ended = not closing or tag != "p"
+            elif closing:  # the end of a parent ends all that it holds
+                ended = tag not in ("p", outside) and not within[tag]
+            else:
+                ended = tag == outside == "li" and not within["ul"] + within["ol"]
+            if ended:
+                outside, depth = "", 0
+            elif tag != outside and (not closing or within[tag]):
+                within[tag] += -1 if closing else 1
         if outside:
             if is_main and not closing and not seen_main and not _is_outside(tag, attributes):
                 outside, depth = "", 0  # an element left open before the article
@@ -89,6 +105,7 @@ def blocks(html: str) -> list[tuple[str, str]]:
             inside -= is_main and inside > 0
         elif _is_outside(tag, attributes):
             outside, depth = tag, 1
+            within.clear()
         elif is_main:
             inside, seen_main = inside + 1, True
     parts.append(html[at:])
@@ -166,8 +183,9 @@ def extract_pages(pages: DataFrame, length: int = REPEATED_WORDS) -> DataFrame:
     blocks are joined by one line feed in page order. Null html and pages without text
     give an empty text. Repeated rows count as one page of their site.
     """
-    parsed = materialize(_parsed(pages), "parsed-pages")
-    open_pages = parsed.filter(F.size("loose") > 0).select("key", "host", "loose").dropDuplicates(["key"])
+    parsed = _parsed(pages)  # parsed again for each use, which is cheaper than storing all texts
+    open_rows = materialize(parsed.filter(F.size("loose") > 0).drop("text", "frame"), "open-pages")
+    open_pages = open_rows.select("key", "host", "loose").dropDuplicates(["key"])
 
     @F.pandas_udf("array<long>")
     def sequences(loose: pd.Series) -> pd.Series:
@@ -195,9 +213,9 @@ def extract_pages(pages: DataFrame, length: int = REPEATED_WORDS) -> DataFrame:
                 .groupBy("key").agg(F.collect_list("sequence").alias("repeated")))
     settled = open_pages.join(repeated, "key", "left").select(
         "key", unique_runs("loose", "repeated").alias("unique"))
-    return (parsed.select("page_id", "url", "key", "text").join(settled, "key", "left")
-            .select("page_id", "url", F.coalesce("text", "unique", F.lit("")).alias("text"))
-            .withColumn("n_chars", F.length("text").cast("long")))
+    judged = open_rows.join(settled, "key", "left").select("page_id", "url", F.coalesce("unique", F.lit("")).alias("text"))
+    others = parsed.filter(F.size("loose") == 0).select("page_id", "url", F.coalesce("text", F.lit("")).alias("text"))
+    return others.unionByName(judged).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def query_page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:

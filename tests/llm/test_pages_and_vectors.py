@@ -28,6 +28,17 @@ def test_main_text_of_pages(spark):
     assert page_text.extract_pages(pages.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("html, text", [
+    ("<article><p>a<p class=share>Share this<p>b<p>c</article>", "a b c"),
+    ("<article><h2 class='section-header'>a</h2><p class='related-work'>b<p id=share-price>c</article>", "a b c"),
+    ("<article><ul><li>a<li class=promo>buy<li>b</ul><p>c</article><p>tail", "a b c"),
+    ("<article><div class='share-box'><p>x</p><div>y</div>z</div>a<p class='cookie-notice'>ok</p></article>", "a"),
+    ("<article><p>a</p><aside><ul><li>x</li></ul><p>y</aside><p>b</article>", "a b"),
+])
+def test_left_out_elements_end_where_html_ends_them(html, text):
+    assert " ".join(t for place, t in page_text.blocks(html) if place == "main") == text
+
+
 def test_archives_round_trip(spark, scratch_dir):
     page = "<p>é</p>" * 50
     rows = [(1, "http://a", page), (2, "http://b\r\nc d", page), (3, None, None), (4, "u", "short"), (5, "u", "short"),
