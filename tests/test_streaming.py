@@ -2,11 +2,13 @@
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from compare import assert_same_rows, spark_rows
 from pyspark.sql import functions as F
 
 from reelbook.operators import book
+from reelbook.plans import awards
 from reelbook.streaming import jobs, quotes
 
 SCHEMA = ("book STRING, seq_num BIGINT, op STRING, order_id STRING, side STRING, time TIMESTAMP, "
@@ -85,3 +87,17 @@ def test_first_missing_number_within_and_between_blocks(spark):
     found = {tuple(r) for r in blocks.select("book", "start_seq", "first_missing").collect()}
     assert found == {("whole", 3, 20), ("gap inside", 0, 2), ("gap between", 0, 4), ("late start", 5, 8),
                      ("start missing", 4, 4), ("start after all", 9, 9)}
+
+
+def test_late_spins_correct_awards_and_a_batch_writes_few_files(spark, scratch_dir):
+    """Spins made up for the test: 400 players, dealt to three batches in no order of time."""
+    n = F.col("id")
+    spins = spark.range(4000).select(
+        n.alias("line_no"), (n % 400).alias("id"), F.timestamp_seconds(n * 37 % 4001).cast("timestamp_ntz").alias("event_time"),
+        F.when(n % 7 < 4, 0).otherwise(n % 3).cast("long").alias("play_bet"), (n % 11).cast("decimal(20,5)").alias("play_win"))
+    step = jobs.AwardsUpsert(f"{scratch_dir}/history", f"{scratch_dir}/awards")
+    for number in (0, 1, 1, 2):  # one batch runs twice, as after a stop before its commit
+        step(spins.filter(F.pmod(F.xxhash64("line_no"), F.lit(3)) == number), number)
+    assert_same_rows(spark_rows(jobs.read_awards(spark, f"{scratch_dir}/awards")), spark_rows(awards.scheduled_awards(spins)))
+    written = list(Path(scratch_dir).rglob("part-*.parquet"))
+    assert len(written) <= 3 * 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
