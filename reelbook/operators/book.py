@@ -31,6 +31,8 @@ BUY, SELL = "BUY", "SELL"
 DEFAULT_BLOCK = 4096
 # Sizes of the blocks of positions in which the best quotes are found.
 DEFAULT_SWEEP = (4096, 16)
+# Depth changes whose positions one task looks at for the best quotes.
+CHANGES_PER_TASK = 1 << 17
 
 
 def _filled(c: str) -> Column:
@@ -223,8 +225,13 @@ def live_intervals(changes: DataFrame, block: int = DEFAULT_BLOCK) -> DataFrame:
         F.coalesce("next", "following", "book_events").alias("hi")).filter(F.col("depth") != 0)
 
 
+def sweep_tasks(changes: DataFrame) -> int:
+    """Into how many tasks ``best_quotes`` should deal these stored changes."""
+    return max(changes.sparkSession.sparkContext.defaultParallelism, -(-changes.count() // CHANGES_PER_TASK))
+
+
 def best_quotes(intervals: DataFrame, moments: DataFrame,
-                blocks: tuple[int, ...] = DEFAULT_SWEEP) -> DataFrame:
+                blocks: tuple[int, ...] = DEFAULT_SWEEP, tasks: int | None = None) -> DataFrame:
     """Best bid and ask with their sizes at each of ``moments`` (``book, pos, seq_num, time``,
     where a position may come several times).
 
@@ -233,7 +240,9 @@ def best_quotes(intervals: DataFrame, moments: DataFrame,
     blocks, each size in ``blocks`` a divisor of the one before, and at last into single
     positions, where the best level left is the quote. Few levels are near the top, so few
     rows reach the positions; a level that stays live for long is only copied once per block.
-    The rows of a largest block stay together from the first cut on.
+    The rows of a largest block stay together from the first cut on. ``tasks`` of them share
+    the blocks: rows multiply after they are dealt, so their size then says little about the
+    memory a task needs.
     """
     buy = F.col("side") == BUY
     rows = intervals.select("book", "side", "price", "depth", "lo", "hi",
@@ -248,7 +257,7 @@ def best_quotes(intervals: DataFrame, moments: DataFrame,
             "lo": F.greatest("lo", F.col(number) * size), "hi": F.least("hi", (F.col(number) + 1) * size)})
         keys.append(number)
         if level == 0:
-            rows = rows.repartition(*keys)
+            rows = rows.repartition(*([tasks] if tasks else []), *keys)
         through = F.when(F.col("hi") - F.col("lo") == size, F.when(buy, F.col("price")).otherwise(-F.col("price")))
         lasting = F.max(through).over(Window.partitionBy(*keys, "side"))
         rank = F.when(buy, F.col("price")).otherwise(-F.col("price"))

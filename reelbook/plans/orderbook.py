@@ -43,7 +43,8 @@ def build(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAULT_
 def top_of_book(views: BookViews, block: int = book.DEFAULT_BLOCK,
                 sweep: tuple[int, ...] = book.DEFAULT_SWEEP) -> DataFrame:
     """Best bid and ask after every applied event."""
-    return book.best_quotes(book.live_intervals(_stored_changes(views), block), views.applied, sweep)
+    changes = _stored_changes(views)
+    return book.best_quotes(book.live_intervals(changes, block), views.applied, sweep, book.sweep_tasks(changes))
 
 
 def _stored_changes(views: BookViews) -> DataFrame:

@@ -235,3 +235,13 @@ def test_partial_start_seq_keeps_the_other_books(spark, sf0001):
     got, whole = book.resequence(events, start), book.resequence(events)
     assert got.select("book").distinct().count() == whole.select("book").distinct().count()
     assert got.count() == whole.count() - 3
+
+
+def test_best_quotes_are_dealt_to_tasks_by_the_number_of_changes(spark, sf0001, monkeypatch):
+    views = orderbook.build(tables.l3_events(spark, sf0001))
+    monkeypatch.setattr(book, "CHANGES_PER_TASK", 20)
+    least = views.changes.count() // 20
+    assert least > 2 * spark.sparkContext.defaultParallelism
+    tops = orderbook.top_of_book(views)
+    assert tops.rdd.getNumPartitions() >= least
+    assert tops.count() == views.applied.count()
