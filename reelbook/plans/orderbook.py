@@ -56,8 +56,8 @@ def l3_to_l1(raw: DataFrame, skip_unknown: bool = False, block: int = book.DEFAU
              sweep: tuple[int, ...] = book.DEFAULT_SWEEP) -> DataFrame:
     # Quotes can change only where a level does.
     changes = _stored_changes(build(raw, skip_unknown, block))
-    tops = materialize(book.best_quotes(book.live_intervals(changes, block), changes, sweep), "book-tops")
-    return book.quote_changes(tops, block)
+    tops = book.best_quotes(book.live_intervals(changes, block), changes, sweep, book.sweep_tasks(changes))
+    return book.quote_changes(materialize(tops, "book-tops"), block)
 
 
 def _raw(spark: SparkSession, base_dir: str) -> DataFrame:
