@@ -138,9 +138,10 @@ def trade_costs(raw: DataFrame) -> DataFrame:
     empty side only count in ``trades`` and ``qty``.
     """
     states = materialize(build(raw).states, "order-states")
-    intervals = book.live_intervals(materialize(book.level_changes(states), "level-changes"))
+    changes = materialize(book.level_changes(states), "level-changes")
     trades = states.filter("op = 'TRADE'").select("book", "side", "pos", "seq_num", "time", "price", "qty")
-    before = book.best_quotes(intervals, trades.withColumn("pos", F.col("pos") - 1))
+    before = book.best_quotes(book.live_intervals(changes), trades.withColumn("pos", F.col("pos") - 1),
+                              tasks=book.sweep_tasks(changes))
     buy = F.col("side") == book.BUY
     priced = trades.join(before.select("book", "seq_num", "bid_price", "ask_price"), ["book", "seq_num"])
     best = F.when(buy, F.col("bid_price")).otherwise(F.col("ask_price"))
