@@ -101,3 +101,15 @@ def test_late_spins_correct_awards_and_a_batch_writes_few_files(spark, scratch_d
     assert_same_rows(spark_rows(jobs.read_awards(spark, f"{scratch_dir}/awards")), spark_rows(awards.scheduled_awards(spins)))
     written = list(Path(scratch_dir).rglob("part-*.parquet"))
     assert len(written) <= 3 * 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_a_batch_of_logins_is_parsed_once(spark, scratch_dir, monkeypatch):
+    """Login lines made up for the test; what was stored of them is read back for every later step."""
+    lines = spark.createDataFrame([("PlayerData/Players_20240101.jsn", 1, (
+        '{"id": 1, "LoginDate": "2024-01-01", "InstallDate": "2024-01-01 08:00:00", "Revenue": 7}'))], jobs.LINES_SCHEMA)
+    parsed, parse = spark.sparkContext.accumulator(0), jobs.cohorts.logins_from_lines
+    seen = F.udf(lambda i: (parsed.add(1), i)[1], "long").asNondeterministic()
+    monkeypatch.setattr(jobs.cohorts, "logins_from_lines", lambda rows: parse(rows).withColumn("id", seen("id")))
+    jobs.CohortUpsert(f"{scratch_dir}/logins", f"{scratch_dir}/cohorts")(lines, 0)
+    assert parsed.value == 1
+    assert [r.ARPI_D7 for r in jobs.read_cohorts(spark, f"{scratch_dir}/cohorts").collect()] == [7.0]
