@@ -113,3 +113,24 @@ def test_a_batch_of_logins_is_parsed_once(spark, scratch_dir, monkeypatch):
     jobs.CohortUpsert(f"{scratch_dir}/logins", f"{scratch_dir}/cohorts")(lines, 0)
     assert parsed.value == 1
     assert [r.ARPI_D7 for r in jobs.read_cohorts(spark, f"{scratch_dir}/cohorts").collect()] == [7.0]
+
+
+def test_a_batch_leaves_most_waiting_events_where_they_are(spark, scratch_dir, monkeypatch):
+    """Book a waits for number 0 in five batches; book b comes in order."""
+    monkeypatch.setattr(jobs, "HELD_PART_ROWS", 100)
+    monkeypatch.setattr(jobs, "HELD_PARTS", 3)
+    starts = spark.createDataFrame([("a", 0)], jobs.NEXT_SCHEMA)
+    step = jobs.Resequence(scratch_dir, starts)
+    stored = []
+    for number in (0, 1, 2, 2, 3, 4):
+        low = number * 80
+        step(_events(spark, "a", range(low + 1, low + 81)).unionByName(_events(spark, "b", range(low, low + 80))), number)
+        stored.append(spark.read.parquet(f"{scratch_dir}/held/batch_id={number}").count())
+    assert stored == [80, 160, 80, 80, 160, 80]
+    assert step.released(spark, 4).groupBy("book").count().collect() == [("b", 80)]
+    step(_events(spark, "a", [0]), 5)
+    assert step.released(spark, 5).select("book", "seq_num").distinct().count() == 401
+    step(_events(spark, "a", [403, 7]), 6)
+    step(_events(spark, "a", [401, 402]), 7)
+    late = step.released(spark, 6).unionByName(step.released(spark, 7))
+    assert sorted(r.seq_num for r in late.collect()) == [401, 402, 403]
