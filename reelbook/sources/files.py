@@ -94,6 +94,24 @@ def read_spin_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(line_position().alias("line_no"), "*")
 
 
+# Lines of the spin export that are ordered as one piece of text.
+LINES_PER_PIECE = 256
+
+
+def write_spin_csv(spins: DataFrame, path: str) -> None:
+    """The headerless spin export: one file with the spins in ``line_no`` order.
+
+    A single file is written by one task. It gets the lines in pieces that other tasks have
+    put in order, and merges these from disk once they outgrow ``spark.python.worker.memory``.
+    """
+    names = [f.split(" ")[0] for f in SPIN_CSV_SCHEMA.split(", ")]
+    lines = spins.select(F.expr(f"line_no div {LINES_PER_PIECE}").alias("piece"), F.struct(
+        "line_no", F.to_csv(F.struct(*names)).alias("line")).alias("at"))
+    pieces = lines.groupBy("piece").agg(F.array_join(F.sort_array(F.collect_list("at")).getField("line"), "\n").alias("text"))
+    ordered = pieces.rdd.map(tuple).repartitionAndSortWithinPartitions(1).values().map(lambda text: (text,))
+    spins.sparkSession.createDataFrame(ordered, "value STRING").write.mode("overwrite").text(path)
+
+
 def read_experiment_csv(spark: SparkSession, path: str, infer: bool = False) -> DataFrame:
     """The experiment frame with a header, in the jobs' column names.
 

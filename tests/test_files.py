@@ -1,4 +1,5 @@
 import os
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -82,3 +83,15 @@ def test_load_straight_from_landed_files(spark, sf0001, scratch_dir):
     want = loads.query_daily_load_spin_events(spark, sf0001)
     cols = ["datafile_date", "id", "event_time", "play_bet", "play_win", "device_id_type_model"]
     assert_same_rows(spark_rows(got.select(*cols)), spark_rows(want.select(*cols)))
+
+
+def test_spin_export_is_one_file_in_line_order(spark, scratch_dir):
+    """Spins made up for the test, in no order; some amounts are unknown."""
+    n = F.col("line_no")
+    spins = spark.range(5000).select(F.pmod(F.col("id") * 1999, F.lit(5000)).alias("line_no")).select(
+        n, (n % 7).alias("id"), F.timestamp_seconds(n).cast("timestamp_ntz").alias("event_time"),
+        F.when(n % 3 > 0, n).alias("play_bet"), F.when(n % 5 > 0, n).cast("decimal(20,5)").alias("play_win"))
+    files.write_spin_csv(spins.repartition(6), f"{scratch_dir}/new")
+    (spins.repartition(1).sortWithinPartitions("line_no").drop("line_no").write.csv(f"{scratch_dir}/plain"))
+    new, plain = [[p.read_text() for p in Path(scratch_dir, name).glob("part-*")] for name in ("new", "plain")]
+    assert len(new) == 1 and new == plain
