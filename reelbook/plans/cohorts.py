@@ -273,13 +273,13 @@ def weekly_flow(logins: DataFrame) -> DataFrame:
     # One row per week from here on.
     weeks = counts.agg(F.min("week_start").alias("first"), F.max("week_start").alias("last")).filter("first IS NOT NULL") \
         .select(F.explode(F.sequence("first", "last", F.expr("INTERVAL 7 DAYS"))).alias("week_start"))
-    filled = weeks.join(counts, "week_start", "left").fillna(0)
-    earlier = F.coalesce(F.lag("active").over(Window.orderBy("week_start")), F.lit(0))
+    week_before = counts.select(F.date_add("week_start", 7).alias("week_start"), F.col("active").alias("earlier"))
+    filled = weeks.join(counts, "week_start", "left").join(week_before, "week_start", "left").fillna(0)
     return filled.select(
         "week_start", F.col("active").alias("active_players"), F.col("new").alias("new_players"),
         F.col("retained").alias("retained_players"),
         (F.col("active") - F.col("new") - F.col("retained")).alias("returned_players"),
-        (earlier - F.col("retained")).alias("lapsed_players"))
+        (F.col("earlier") - F.col("retained")).alias("lapsed_players"))
 
 
 def query_weekly_player_flow(spark: SparkSession, base_dir: str) -> DataFrame:
