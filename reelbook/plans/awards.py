@@ -69,9 +69,7 @@ def best_closed(spins: DataFrame, slice_seconds: int = asof.DEFAULT_SLICE_SECOND
     Players with a winning free spin appear; ``best`` is null when none of their
     windows closes with a later paid spin.
     """
-    seconds = asof.seconds_table(spins, slice_seconds)
-    anchors = spins.filter(_anchor(spins)).select("id", "event_time").distinct()
-    return (anchors.join(seconds, ["id", "event_time"])
+    return (asof.seconds_table(spins, slice_seconds).filter("free_win")
             .groupBy("id").agg(F.max("win_until_paid").cast(CHIPS_TYPE).alias("best")))
 
 

@@ -122,3 +122,15 @@ def test_award_cost_pays_each_player_once_a_day(spark, sf0001):
     for (day, _), total in best.items():
         want[day] += 3 * total
     assert cost == want
+
+
+def test_closed_wins_shuffle_the_spins_once(spark):
+    spins = spark.range(50, numPartitions=4).selectExpr(
+        "id AS line_no", "id % 3 AS id", "timestamp_ntz'2022-11-14' + make_dt_interval(0, 0, 0, id) AS event_time",
+        "id % 4 AS play_bet", "CAST(id AS DECIMAL(20,5)) AS play_win")
+    best = awards.best_closed(spins, slice_seconds=7)
+    plan = best._jdf.queryExecution().executedPlan().toString()
+    # The spins (in two places, done once), the slices' summaries twice, and the players.
+    assert plan.count("Exchange") <= 5
+    assert {r.id: int(r.best) for r in best.collect()} == {0: 36, 1: 40, 2: 44}
+    assert "ReusedExchange" in best._jdf.queryExecution().executedPlan().toString()
