@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from reelbook.functions.numbers import block_bucket, plain_decimal
 from reelbook.functions.times import parse_utc_text, utc_text
 from reelbook.operators.ordered import neighbor_values, running_aggregate
-from reelbook.sources.files import INDEX_BITS, line_position
+from reelbook.sources.files import INDEX_BITS, line_position, write_book_files
 
 EVENT_COLUMNS = ("book", "seq_num", "op", "order_id", "side", "time", "price", "qty")
 BUY, SELL = "BUY", "SELL"
@@ -337,13 +337,8 @@ def write_quotes(quotes: DataFrame, path: str) -> None:
 
 
 def write_l1_csv(lines: DataFrame, path: str) -> None:
-    """One CSV file per book (folder ``book=<name>``), header first, in seq order.
-
-    A book's file is written by one task, as one file must be; every book is
-    written in parallel.
-    """
-    (lines.repartition("book").sortWithinPartitions("book", "line_no")
-     .select("book", "line").write.mode("overwrite").partitionBy("book").text(path))
+    """One CSV file per book (folder ``book=<name>``), header first, in seq order."""
+    write_book_files(lines, path)
 
 
 def read_l1_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -94,7 +94,7 @@ def read_spin_csv(spark: SparkSession, path: str) -> DataFrame:
     return df.select(line_position().alias("line_no"), "*")
 
 
-# Lines of the spin export that are ordered as one piece of text.
+# Lines of a single file that are ordered as one piece of text.
 LINES_PER_PIECE = 256
 
 
@@ -143,6 +143,23 @@ def read_l3_folder(spark: SparkSession, path: str) -> DataFrame:
     return df.select("book", *[c for c in df.columns if c != "book"])
 
 
+def text_pieces(lines: DataFrame) -> DataFrame:
+    """``book, line_no, line`` as pieces ``book, piece, text`` of lines that follow each other."""
+    ordered = F.sort_array(F.collect_list(F.struct("line_no", "line"))).getField("line")
+    return lines.groupBy("book", F.expr(f"line_no div {LINES_PER_PIECE}").alias("piece")).agg(
+        F.array_join(ordered, "\n").alias("text"))
+
+
+def write_book_files(lines: DataFrame, path: str) -> None:
+    """One text file per book (folder ``book=<name>``) with its lines in ``line_no`` order.
+
+    A book's file is written by one task, as one file must be; every book is written in
+    parallel. That task only sorts pieces of text that other tasks have put in order.
+    """
+    (text_pieces(lines).repartition("book").sortWithinPartitions("book", "piece")
+     .select("book", "text").write.mode("overwrite").partitionBy("book").text(path))
+
+
 def write_l3_csv(events: DataFrame, path: str) -> None:
     """One L3 CSV per book folder, header first."""
     (events.repartition("book").select("book", *[F.col(c) for c in

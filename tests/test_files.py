@@ -95,3 +95,14 @@ def test_spin_export_is_one_file_in_line_order(spark, scratch_dir):
     (spins.repartition(1).sortWithinPartitions("line_no").drop("line_no").write.csv(f"{scratch_dir}/plain"))
     new, plain = [[p.read_text() for p in Path(scratch_dir, name).glob("part-*")] for name in ("new", "plain")]
     assert len(new) == 1 and new == plain
+
+
+def test_book_files_are_sorted_in_pieces(spark, scratch_dir):
+    lines = spark.range(3000).selectExpr("IF(id % 3 = 0, 'A', 'B') AS book", "2999 - id AS line_no",
+                                         "concat('line ', 2999 - id) AS line")
+    # The task that writes a file sorts a few pieces, not every line.
+    assert files.text_pieces(lines).count() == 24
+    files.write_book_files(lines, f"{scratch_dir}/out")
+    for book, left in (("A", {2}), ("B", {0, 1})):
+        written, = Path(scratch_dir).glob(f"out/book={book}/part-*")
+        assert written.read_text() == "".join(f"line {n}\n" for n in range(3000) if n % 3 in left)
