@@ -162,6 +162,9 @@ def write_book_files(lines: DataFrame, path: str) -> None:
 
 def write_l3_csv(events: DataFrame, path: str) -> None:
     """One L3 CSV per book folder, header first."""
-    (events.repartition("book").select("book", *[F.col(c) for c in
-                             [f.split(" ")[0] for f in L3_CSV_SCHEMA.split(", ")]])
-     .write.mode("overwrite").option("header", True).partitionBy("book").csv(path))
+    names = [f.split(" ")[0] for f in L3_CSV_SCHEMA.split(", ")]
+    lines = events.select("book", F.coalesce("seq_num", F.lit(0)).cast("long").alias("line_no"),
+                          F.to_csv(F.struct(*names)).alias("line"))
+    header = events.select("book").distinct().select(
+        "book", F.lit(-(1 << 63)).cast("long").alias("line_no"), F.lit(",".join(names)).alias("line"))
+    write_book_files(header.unionByName(lines), path)
