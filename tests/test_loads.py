@@ -8,6 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import assert_same_rows, spark_rows
+from reelbook.functions.json import clean_line
 from reelbook.plans import loads
 from reelbook.session import run_dir
 from reelbook.sources import landed, published, tables
@@ -318,3 +319,19 @@ def test_a_failed_export_leaves_the_old_dates(spark, sf0001):
     left = conn.getMetaData().getTables(None, None, "LOGINS%", None)
     assert left.next() and not left.next()  # the table that took the rows in is gone
     conn.close()
+
+
+def test_filtered_lines_are_parsed_once(spark):
+    lines = spark.createDataFrame([("EventData/Events_20240101.jsn", 1, "{}")], "file_name string, line_no long, line string")
+    for parse in (landed.parse_spin_lines, landed.parse_login_lines):
+        for kept in ("reason IS NULL", "reason IS NOT NULL"):
+            plan = parse(lines).filter(kept)._jdf.queryExecution().executedPlan().toString()
+            assert plan.count("from_json") == 1
+
+
+def test_lines_lose_the_white_space_and_mark_around_them(spark):
+    """Texts made up for the test."""
+    texts = {" \t\ufeff {a b}\r\n": "{a b}", "\ufeff\ufeff\x0b\f{}\x0b\f": "{}", "{}\ufeff": "{}\ufeff", " \ufeff ": "",
+             "\u00a0{}\u00a0": "\u00a0{}\u00a0", "": ""}
+    found = spark.createDataFrame([(t,) for t in texts], "line string").select("line", clean_line(F.col("line"))).collect()
+    assert dict(map(tuple, found)) == texts
